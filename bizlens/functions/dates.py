@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bizlens.functions.text import col_
+from bizlens.functions.text import col_, let
 
 # Layouts in the order they are tried (day-first before month-first, four-digit before
 # two-digit years).  Y = 4-digit year, y = 2-digit year, m = month number, d = day,
@@ -64,7 +64,7 @@ def _layout_regex(layout: str) -> tuple[str, list[str]]:
 def _month_number(name: Column) -> Column:
     key = F.lower(F.substring(name, 1, 3))
     mapping = F.create_map(*[x for i, m in enumerate(MONTH_ABBR) for x in (F.lit(m), F.lit(i + 1))])
-    return F.element_at(mapping, key)
+    return F.try_element_at(mapping, key)
 
 
 def _layout_value(s: Column, layout: str) -> Column:
@@ -87,14 +87,25 @@ def _layout_value(s: Column, layout: str) -> Column:
     return F.when(s.rlike(regex), value)
 
 
+def _any_layout_regex() -> str:
+    bodies = [_layout_regex(layout)[0][len("(?i)^"):-1].replace("(", "(?:") for layout in DATE_LAYOUTS]
+    return "(?i)^(?:" + "|".join(bodies) + ")$"
+
+
+ANY_LAYOUT = _any_layout_regex()
+
+
 def parse_date(c: str | Column) -> Column:
-    """Timestamp (no zone) of a date text, or null."""
-    s = F.regexp_replace(col_(c), r"^\s+|\s+$", "")
-    candidates = [_layout_value(s, layout) for layout in DATE_LAYOUTS]
-    serial = F.when(s.rlike(r"^\d+$") & (F.length(s) <= 9), s.cast("long"))
-    serial_day = F.when((serial > 30000) & (serial < 60000),
-                        F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial.cast("int")).cast("timestamp_ntz"))
-    return F.coalesce(*candidates, serial_day)
+    """Timestamp (no zone) of a date text, or null.  One combined pattern screens out
+    non-dates before the ordered layouts are tried."""
+    def body(s: Column) -> Column:
+        candidates = [_layout_value(s, layout) for layout in DATE_LAYOUTS]
+        serial = F.when(s.rlike(r"^\d+$") & (F.length(s) <= 9), s.cast("long"))
+        serial_day = F.when((serial > 30000) & (serial < 60000),
+                            F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial.cast("int")).cast("timestamp_ntz"))
+        return F.when(s.rlike(ANY_LAYOUT), F.coalesce(*candidates)).otherwise(serial_day)
+
+    return let(F.regexp_replace(col_(c), r"^\s+|\s+$", ""), body)
 
 
 def is_ambiguous_date(c: str | Column) -> Column:
@@ -103,9 +114,10 @@ def is_ambiguous_date(c: str | Column) -> Column:
     s = F.regexp_replace(col_(c), r"^\s+|\s+$", "")
     parts = F.split(s, "[/-]")
     whole = r"^\s*[+-]?\d+\s*$"
-    p0, p1 = F.element_at(parts, 1), F.element_at(parts, 2)
+    p0, p1 = F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(2))
 
     def small(p: Column) -> Column:
         return p.rlike(whole) & (F.regexp_replace(p, r"\s", "").try_cast("decimal(38,0)") <= 12)
 
     return (F.size(parts) == 3) & small(p0) & small(p1)
+

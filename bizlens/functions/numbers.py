@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bizlens.functions.text import col_, is_null_token
+from bizlens.functions.text import col_, is_null_token, let
 
 CURRENCY_SYMBOLS = "[$€£¥₹]"
 CURRENCY_CODES = "(?i)(USD|EUR|GBP|JPY|INR|TL|TRY)"
@@ -30,26 +30,36 @@ def _trim(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _fix_separators(u: Column) -> Column:
+    has_comma, has_dot = u.contains(","), u.contains(".")
+    return (
+        F.when(has_comma & has_dot & u.rlike(",[^.]*$"), F.translate(F.regexp_replace(u, r"\.", ""), ",", "."))
+        .when(has_comma & has_dot, F.regexp_replace(u, ",", ""))
+        .when(has_comma & u.rlike("(?s)^[^,]*,.{0,2}$"), F.translate(u, ",", "."))
+        .when(has_comma, F.regexp_replace(u, ",", ""))
+        .otherwise(u)
+    )
+
+
+def _finish(v: Column, is_pct: Column) -> Column:
+    w = _trim(F.regexp_replace(v, r"(\d)\s+(\d)", "$1$2"))
+    return let(w, lambda x: F.when(x.rlike(PLAIN_NUMBER),
+                                   F.when(is_pct, x.try_cast("double") / F.lit(100.0)).otherwise(x.try_cast("double"))))
+
+
 def parse_number(c: str | Column) -> Column:
     raw = col_(c)
-    s = _trim(F.regexp_replace(F.regexp_replace(_trim(raw), CURRENCY_SYMBOLS, ""), CURRENCY_CODES, ""))
-    is_pct = s.endswith("%")
-    s = F.when(is_pct, _trim(F.regexp_replace(s, "%+$", ""))).otherwise(s)
-    has_comma, has_dot = s.contains(","), s.contains(".")
-    s = (
-        F.when(has_comma & has_dot & s.rlike(",[^.]*$"),
-               F.translate(F.regexp_replace(s, r"\.", ""), ",", "."))
-        .when(has_comma & has_dot, F.regexp_replace(s, ",", ""))
-        .when(has_comma & s.rlike("(?s)^[^,]*,.{0,2}$"), F.translate(s, ",", "."))
-        .when(has_comma, F.regexp_replace(s, ",", ""))
-        .otherwise(s)
-    )
-    s = _trim(F.regexp_replace(s, r"(\d)\s+(\d)", "$1$2"))
-    num = F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
-    num = F.when(is_pct, num / F.lit(100.0)).otherwise(num)
-    return F.when(raw.isNull() | is_null_token(raw), F.lit(None).cast("double")).otherwise(num)
+    stripped = _trim(F.regexp_replace(F.regexp_replace(_trim(raw), CURRENCY_SYMBOLS, ""), CURRENCY_CODES, ""))
+
+    def body(t: Column) -> Column:
+        is_pct = t.endswith("%")
+        no_pct = F.when(is_pct, _trim(F.regexp_replace(t, "%+$", ""))).otherwise(t)
+        return let(no_pct, lambda u: let(_fix_separators(u), lambda v: _finish(v, is_pct)))
+
+    return F.when(raw.isNull() | is_null_token(raw), F.lit(None).cast("double")).otherwise(let(stripped, body))
 
 
 def looks_numeric(c: str | Column) -> Column:
     """True when the text parses as a number by ``parse_number``."""
     return parse_number(c).isNotNull()
+

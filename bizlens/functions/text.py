@@ -13,6 +13,14 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(x)`` with ``x`` bound to ``value`` once.
+
+    Multi-step text rules otherwise re-inline every earlier step at each use, which
+    grows the expression tree exponentially and defeats code generation."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def squish(c: str | Column) -> Column:
     """Trim, make every inner run of white space one space; '' becomes null.
 
