@@ -71,17 +71,17 @@ def similarity_scorer(aliases: list[tuple[str, int]]):
 
     @F.pandas_udf(T.StructType([T.StructField("alias", T.StringType()), T.StructField("score", T.DoubleType())]))
     def best_alias(names: pd.Series) -> pd.DataFrame:
+        # One matcher per alias keeps difflib's index of the alias between names.
+        matchers = [difflib.SequenceMatcher(None, "", a, autojunk=False) for a in alias_list]
         out_alias, out_score = [], []
         for name in names:
             best, best_score = None, -1.0
-            sm = difflib.SequenceMatcher(None, autojunk=False)
-            sm.set_seq2(name)
             la = len(name)
-            for a in alias_list:
+            for a, sm in zip(alias_list, matchers):
                 # 2*min(len)/(sum of len) bounds the ratio; skip aliases that cannot win.
                 if (2.0 * min(la, len(a)) / (la + len(a)) if la + len(a) else 0.0) <= best_score:
                     continue
-                sm.set_seq1(a)
+                sm.set_seq1(name)
                 s = sm.ratio()
                 if s > best_score:
                     best, best_score = a, s
