@@ -38,29 +38,27 @@ def get_session(master: str | None = None, app_name: str = "bizlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
-    On a cluster this must be a shared file system the executors can all reach; it is
-    never replaced by a machine-local temporary folder.  When the setting is absent the
-    caller has to pass an explicit folder instead.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    On a cluster this must be a shared file system every executor reaches; it is never
+    replaced by a machine-local temporary folder."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; pass an explicit folder")
+        raise ValueError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
     return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or set ``fallback`` when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = fallback
-        spark.conf.set("spark.checkpoint.dir", root)
+    """Keep the configured checkpoint folder; only when none is configured (as in local
+    tests) set ``fallback`` on the context."""
+    conf_root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf_root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf_root)
+        return conf_root
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        spark.sparkContext.setCheckpointDir(fallback)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
