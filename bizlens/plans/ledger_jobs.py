@@ -464,3 +464,31 @@ def headline_kpis(spark, data_dir=None):
     both = vertical.withColumn("src", F.lit(0)).unionByName(
         prof.join(vertical.select("upload_id", "metric"), ["upload_id", "metric"], "left_anti").withColumn("src", F.lit(1)))
     return both.where(F.col("metric").isin(HEADLINE_METRICS)).select("upload_id", "metric", "value")
+
+
+# --- landing ----------------------------------------------------------------------------
+
+def land_sales_ledger(txn: DataFrame, out_dir: str) -> DataFrame:
+    """Write the clean sales ledger partitioned by month of sale (lines without a sale
+    date land in the null partition) and the per-upload count of removed repeats beside
+    it; returns the landed table read back."""
+    import os
+    from bizlens.operators.ledger import clean_sales
+    clean = clean_sales(txn)
+    (clean.withColumn("sold_month", F.date_format("sold_at", "yyyy-MM"))
+     .repartition("sold_month").write.mode("errorifexists").partitionBy("sold_month")
+     .parquet(os.path.join(out_dir, "sales_ledger")))
+    qa.duplicate_line_counts(txn).write.mode("errorifexists").parquet(os.path.join(out_dir, "removed_repeats"))
+    spark = txn.sparkSession
+    landed = spark.read.parquet(os.path.join(out_dir, "sales_ledger"))
+    return landed.select(*txn.columns)
+
+
+def sales_ledger_clean(spark, data_dir=None):
+    """Land the sales ledger below the shared checkpoint folder (a new folder per run)."""
+    import os
+    import uuid
+    from bizlens.session import checkpoint_root
+    L = _L(spark, data_dir)
+    out = os.path.join(checkpoint_root(L.spark), "sales_ledger_clean", uuid.uuid4().hex)
+    return land_sales_ledger(L.raw_sales, out)
