@@ -215,7 +215,8 @@ def canonical_rows(run: SheetRun) -> DataFrame:
     for f in mp.CANONICAL_FIELDS:
         pos = F.element_at(F.col("field_pos"), F.lit(f))
         text = F.when(pos.isNotNull(), F.try_element_at(F.col("cells"), (pos + 1).cast("int")))
-        cols.append(_typed(f, text).alias(f))
+        # Most sheets map only a few of the fields: skip parsing where nothing is mapped.
+        cols.append(F.when(pos.isNotNull(), _typed(f, text)).alias(f))
     ex = F.map_from_entries(F.transform(
         F.coalesce(F.col("extra_cols"), F.array().cast("array<struct<col_pos:int,raw_name:string>>")),
         lambda x: F.struct(F.coalesce(x["raw_name"], F.concat(F.lit("unnamed_"), x["col_pos"].cast("string"))),
