@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import packing, quality_classifier, quality_rules, simhash, token_files, toxicity
+from bizlens.llm import cap_filters, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, token_files, toxicity
 from bizlens.llm.labelled import labelled_sample
 from bizlens.llm.staging import Staging
 from bizlens.sources.tables import table
@@ -57,7 +57,9 @@ def document_quality(spark: SparkSession, data_dir: str, per_class: int = 2500)
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; the held-out fifth of the labels is never learnt from."""
     docs = table(spark, data_dir, "documents")
-    return _scored(toxicity.score_toxicity(docs, toxicity_model(docs, table(spark, data_dir, "labels"))), _fold("id", 5) == 0)
+    model = toxicity_model(docs, table(spark, data_dir, "labels"))
+    scores = toxicity.score_rows(docs.select("doc_id", "text"), model).select(F.col("row.doc_id").alias("id"), "score")
+    return _scored(scores, _fold("id", 5) == 0)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> toxicity.ToxicityModel:
@@ -68,3 +70,22 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000) ->
 
 def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select(F.col("id").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the fifty-word passages that an earlier document already holds."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.98 to each other's neighbours, per label."""
+    found = cap_filters.near_duplicate_vectors(table(spark, data_dir, "embeddings"), cosine=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of the documents with tempered shares of sources, languages and topics."""
+    drawn = mixing.mix(table(spark, data_dir, "documents"))
+    return drawn.select("row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "probability")

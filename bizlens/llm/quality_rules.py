@@ -65,9 +65,11 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("ranked").isNull(), 0).otherwise(covered).cast("long").alias("n_repeat_words"))
 
 
-def rank_rules(stats: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """Rules by rejections per second, measured on up to ``sample_rows`` rows of ``stats``."""
-    sample = stats.limit(sample_rows).cache()
+def rank_rules(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 1000) -> list[Rule]:
+    """Rules by rejections per second, measured on up to ``sample_rows`` documents.  These are
+    fetched first, so that Spark reads only as many files as it takes to find them."""
+    few = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    sample = text_statistics(docs.sparkSession.createDataFrame(few.take(sample_rows), few.schema), "id").cache()
 
     def seconds(column: Column) -> tuple[float, float]:
         began = time.perf_counter()
@@ -90,6 +92,6 @@ def filter_by_rules(docs: DataFrame, rules: list[Rule] | None = None, id_col: st
     stats = text_statistics(docs, id_col, text_col).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     broken = F.col("base_failed")
-    for rule in rank_rules(stats, default_rules() if rules is None else rules):
+    for rule in rank_rules(docs, default_rules() if rules is None else rules, id_col, text_col):
         broken = broken | rule.broken
     return stats.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~broken).alias("kept"))

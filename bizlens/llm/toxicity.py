@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bizlens.llm.bytescan import SliceHash, buffer_of, lower, text_slices
 from bizlens.llm.labelled import fit_logistic, prior_shift
@@ -127,14 +128,15 @@ def train(sample: pa.Table, counts: dict[int, int], shared: np.ndarray) -> Toxic
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, score)`` for every row: the probability that the whole text is toxic.  Null, empty
-    and very short texts have ratio zero; null and repeated ids are returned as they are."""
+def score_rows(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``(row, score)``: every row with all its columns, and the probability that its whole text
+    is toxic.  Null, empty and very short texts have ratio zero.  Nothing but the text counts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "body"):
-                yield pa.record_batch([part.column("id"), pa.array(shared.value.score(*buffer_of(part.column("body"))))], names=["id", "score"])
+                yield pa.record_batch([part.column("row"), pa.array(shared.value.score(*buffer_of(part.column("body"))))], names=["row", "score"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("body")).mapInArrow(run, "id long, score double")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("body"))
+    return rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))
