@@ -66,13 +66,24 @@ def _matrix(column, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(-1, size)
 
 
-def linked(members: np.ndarray, unit: np.ndarray, least: float, block: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of ``members`` with at least that cosine, in blocks."""
-    for i in range(0, len(members), block):
-        for j in range(i, len(members), block):
-            a, b = np.nonzero(unit[members[i:i + block]] @ unit[members[j:j + block]].T >= least)
+def linked(unit: np.ndarray, least: float, block: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with at least that cosine, block by block."""
+    for i in range(0, len(unit), block):
+        for j in range(i, len(unit), block):
+            a, b = np.nonzero(unit[i:i + block] @ unit[j:j + block].T >= least)
             keep = a + i < b + j
-            yield members[a[keep] + i], members[b[keep] + j]
+            if keep.any():
+                yield a[keep] + i, b[keep] + j
+
+
+def met_before(code: CapFilters, unit: np.ndarray, a: np.ndarray, b: np.ndarray, here: int) -> np.ndarray:
+    """Which pairs (a[i], b[i]) also share a cap with a smaller number than ``here``."""
+    rows, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    row, cap = code.decode(unit[rows])
+    row, cap = row[cap < here], np.unique(cap[cap < here], return_inverse=True)[1]
+    held = np.zeros((len(rows), cap.max(initial=0) + 1), np.float32)
+    held[row, cap] = 1
+    return (held @ held.T)[at[:len(a)], at[len(a):]] > 0
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", group_col: str = "label",
@@ -128,18 +139,12 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             one[node] = own
             unit, copies = _unit(_matrix(table["v"].take(pa.array(one)), size)), table["copies"].to_numpy()[one]
             breaks = np.flatnonzero((np.diff(cap[own]) != 0) | (np.diff(group[own]) != 0)) + 1
-            code, listed = caps(size), {}
+            code = caps(size)
             links, label = np.zeros(len(first), np.int64), np.arange(len(first))
-
-            def caps_of(i: int) -> np.ndarray:
-                if i not in listed:
-                    listed[i] = code.decode(unit[i:i + 1])[1]
-                return listed[i]
-
-            for members in np.split(np.arange(len(own)), breaks):
-                for a, b in linked(node[members], unit, cosine):
-                    here = cap[own[members[0]]]
-                    new = np.array([np.intersect1d(caps_of(i), caps_of(j)).min(initial=here) == here for i, j in zip(a.tolist(), b.tolist())], bool)
+            for here, members in zip(cap[own][np.append(0, breaks)], np.split(node, breaks)):
+                for a, b in linked(unit[members], cosine):
+                    new = ~met_before(code, unit[members], a, b, here)
+                    a, b = members[a], members[b]
                     np.add.at(links, a[new], copies[b[new]])
                     np.add.at(links, b[new], copies[a[new]])
                     label = unite(label, a, b)

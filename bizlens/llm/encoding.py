@@ -19,7 +19,7 @@ class PieceEncoder:
     those of its blank-separated pieces in order.  Pieces repeat a lot: each is encoded by the
     library once and then looked up.  The cache is emptied when it holds ``limit`` pieces."""
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import cap_filters, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, token_files, toxicity
+from bizlens.llm import cap_filters, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, suffix_dedup, token_files, toxicity
 from bizlens.llm.labelled import labelled_sample
 from bizlens.llm.staging import Staging
 from bizlens.sources.tables import table
@@ -89,3 +89,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of the documents with tempered shares of sources, languages and topics."""
     drawn = mixing.mix(table(spark, data_dir, "documents"))
     return drawn.select("row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "probability")
+
+
+def strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the fifty-byte strings that an earlier document already holds."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_strings(docs).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
