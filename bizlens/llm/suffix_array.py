@@ -30,7 +30,7 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)  # one past the end keeps the halves of the names apart
     sample = np.concatenate([ones, twos])
     key = _pack(s[sample], s[sample + 1], s[sample + 2])
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     name = np.empty(len(sample), np.int64)
     name[order] = np.cumsum(np.concatenate([[1], key[order][1:] != key[order][:-1]]))
     if name.max() < len(sample):
@@ -41,7 +41,7 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     sample = sample[sample < n]
     zeros = np.arange(0, n, 3)
     one, two = _pack(s[:n], rank[1:n + 1]), _pack(s[:n], s[1:n + 1], rank[2:n + 2])
-    zeros = zeros[np.argsort(one[zeros], kind="stable")]
+    zeros = zeros[np.argsort(one[zeros])]
     before = np.searchsorted(one[sample[sample % 3 == 1]], one[zeros]) + np.searchsorted(two[sample[sample % 3 == 2]], two[zeros])
     result, place = np.empty(n, np.int64), np.arange(len(zeros)) + before
     rest = np.ones(n, bool)

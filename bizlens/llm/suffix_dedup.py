@@ -189,11 +189,23 @@ def repeated_starts(pieces: list[bytes], ids: np.ndarray, counts: np.ndarray, si
 
 def _sort_and_compare(size: int, most: int = 2_000_000):
     """Suffix arrays over the stretches of this task, a few anchors at a time: about ``most``
-    bytes, or one anchor's stretches if they are longer."""
+    bytes, or one anchor's stretches if they are longer.  A stretch that several documents have
+    word for word is sorted once, and one that is alone with its anchor not at all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        table = pa.Table.from_batches(batches).sort_by("anchor").combine_chunks()
+        table = pa.Table.from_batches(batches)
+        piece, ids = table["piece"].combine_chunks().dictionary_encode().indices.to_numpy(), table["id"].to_numpy()
+        order = np.lexsort((ids, piece))
+        same = np.concatenate([[False], piece[order][1:] == piece[order][:-1]])
+        fresh = np.flatnonzero(~same)
+        least = np.repeat(ids[order][fresh], np.diff(np.append(fresh, len(order))))
+        yield from table.take(pa.array(order[ids[order] > least])).select(["id", "start", "run"]).to_batches()
+        anchor = table["anchor"].to_numpy()[order[~same]]
+        _, at, count = np.unique(anchor, return_inverse=True, return_counts=True)
+        table = table.take(pa.array(order[~same][count[at] > 1])).sort_by("anchor").combine_chunks()
+        if not table.num_rows:
+            return
         anchor, ids = table["anchor"].to_numpy(), table["id"].to_numpy()
         start, counts = table["start"].to_numpy(), table["run"].to_numpy().astype(np.int64)
         group = np.append(_groups(anchor), len(anchor))
