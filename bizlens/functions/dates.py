@@ -42,7 +42,7 @@ _TOKEN = {
     "B": "(" + "|".join(MONTH_FULL) + ")",
     "H": r"(2[0-3]|[01]\d|\d)",
     "M": r"([0-5]\d|\d)",
-    "S": r"(6[01]|[0-5]\d|\d)",
+    "S": r"([0-5]\d|\d)",
 }
 
 SERIAL_EPOCH = "1899-12-30"
@@ -100,7 +100,7 @@ def parse_date(c: str | Column) -> Column:
     non-dates before the ordered layouts are tried."""
     def body(s: Column) -> Column:
         candidates = [_layout_value(s, layout) for layout in DATE_LAYOUTS]
-        serial = F.when(s.rlike(r"^\d+$") & (F.length(s) <= 9), s.cast("long"))
+        serial = F.regexp_extract(s, r"^0*(\d{5})$", 1).try_cast("long")
         serial_day = F.when((serial > 30000) & (serial < 60000),
                             F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial.cast("int")).cast("timestamp_ntz"))
         return F.when(s.rlike(ANY_LAYOUT), F.coalesce(*candidates)).otherwise(serial_day)

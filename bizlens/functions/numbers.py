@@ -35,7 +35,7 @@ def _fix_separators(u: Column) -> Column:
     return (
         F.when(has_comma & has_dot & u.rlike(",[^.]*$"), F.translate(F.regexp_replace(u, r"\.", ""), ",", "."))
         .when(has_comma & has_dot, F.regexp_replace(u, ",", ""))
-        .when(has_comma & u.rlike("(?s)^[^,]*,.{0,2}$"), F.translate(u, ",", "."))
+        .when(has_comma & u.rlike("(?s)^[^,]*,[^,]{0,2}$"), F.translate(u, ",", "."))
         .when(has_comma, F.regexp_replace(u, ",", ""))
         .otherwise(u)
     )

@@ -146,6 +146,8 @@ def _fmt(template: str, *cols) -> F.Column:
 def describe(findings: DataFrame) -> DataFrame:
     """Add finding type, rule order, title, explanation and recommended action.
     findings needs columns upload_id, rule, severity, subject, value and vertical."""
+    about_item = F.col("rule").isin("low_stock", "excess_stock")
+    findings = findings.withColumn("subject", F.when(about_item, F.coalesce("subject", F.lit("unnamed item"))).otherwise(F.col("subject")))
     r, s, v = F.col("rule"), F.col("subject"), F.col("value")
     thr = threshold_column()
     type_map = F.create_map(*[x for k, (t, _) in RULES.items() for x in (F.lit(k), F.lit(t))])
@@ -224,8 +226,8 @@ def severity_rank(c: str = "severity") -> F.Column:
 
 def findings_by_severity(merged: DataFrame) -> DataFrame:
     """Report order per business: critical, high, medium, low, info; stable within a
-    severity (upload order, then rule order)."""
-    w = Window.partitionBy("business_id").orderBy(severity_rank(), "uploaded_at", KEY, "rule_ord", "title")
+    severity (upload order, then rule order, then the rule's own ranking)."""
+    w = Window.partitionBy("business_id").orderBy(severity_rank(), "uploaded_at", KEY, "rule_ord", "rank", "title")
     out = merged.withColumn("position", F.row_number().over(w))
     return out.select("business_id", "position", KEY, "type", "rule", "severity", "subject", "value",
                       "title", "explanation", "action")

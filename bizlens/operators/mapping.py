@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.functions.dates import parse_date
-from bizlens.functions.numbers import parse_number
+from bizlens.functions.numbers import looks_numeric
 from bizlens.functions.text import normalize_name
 from bizlens.operators.sheets import SHEET, head_rows, join_on_sheet
 
@@ -110,18 +110,6 @@ def fuzzy_alias_match(rows: DataFrame, field_aliases: DataFrame) -> DataFrame:
 
 # --- column types -------------------------------------------------------------------------
 
-def _numeric_like(v: Column) -> Column:
-    """Numeric-looking text: currency, European or percent layouts, or a plain number
-    once thousands commas are removed."""
-    s = F.regexp_replace(v, r"^\s+|\s+$", "")
-    codes = "(USD|EUR|GBP|JPY|INR|TL|TRY)?"
-    currency = rf"(?i)^\s*[$€£¥₹]?\s*-?\s*[\d,]+(\.\d+)?\s*{codes}\s*$"
-    european = rf"(?i)^\s*[$€£¥₹]?\s*-?\s*[\d.]+,\d+\s*{codes}\s*$"
-    percent = r"^\s*-?[\d,.]+%\s*$"
-    plain = F.regexp_replace(s, ",", "").rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-    return s.rlike(currency) | s.rlike(european) | s.rlike(percent) | plain
-
-
 def column_types(cells: DataFrame) -> DataFrame:
     """Semantic type per (sheet, col_pos) from kept cells ``(sheet, row_no, col_pos, value)``.
 
@@ -135,7 +123,7 @@ def column_types(cells: DataFrame) -> DataFrame:
     s = sample.groupBy(*SHEET, "col_pos").agg(
         F.count(F.lit(1)).alias("sn"),
         F.count_if(parse_date("value").isNotNull()).alias("dates"),
-        F.count_if(_numeric_like(F.col("value"))).alias("nums"),
+        F.count_if(looks_numeric("value")).alias("nums"),
         F.count_distinct("value").alias("sd"),
         F.avg(F.length("value")).alias("slen"),
         F.max(F.col("value").rlike(r"\d").cast("int")).alias("digit"),

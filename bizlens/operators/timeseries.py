@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.money import change_pct, dsum, rnd
+from bizlens.functions.money import DEC, change_pct, dsum, rnd
 
 KEY = "upload_id"
 
@@ -94,10 +94,17 @@ def trend_anomalies(lines: DataFrame, threshold: float = 30.0) -> DataFrame:
 def slope_over_days(daily: DataFrame, keys) -> DataFrame:
     """OLS slope of daily totals against 0..n-1 over the days present (gaps not counted)."""
     w = Window.partitionBy(*keys).orderBy("day")
-    x = (F.row_number().over(w) - 1).cast("double")
-    d = daily.withColumn("x", x).withColumn("y", F.col("total").cast("double"))
-    g = d.groupBy(*keys).agg(F.regr_slope("y", "x").alias("slope_raw"), F.count(F.lit(1)).alias("days"))
-    g = g.where(F.col("days") >= 3)
+    x = (F.row_number().over(w) - 1).cast("decimal(8,0)")
+    d = daily.withColumn("x", x).withColumn("y", F.col("total").cast(DEC))
+    g = d.groupBy(*keys).agg(F.sum(F.col("x") * F.col("y")).cast("decimal(32,6)").alias("xy"), F.sum("x").cast("decimal(12,0)").alias("sx"),
+                             F.sum("y").cast("decimal(26,6)").alias("sy"), F.count(F.lit(1)).alias("days"))
+    # Exact sums: half a cent must not fall to floating-point noise.  For x = 0 .. n-1,
+    # n * sum(x^2) - sum(x)^2 is n^2 (n^2 - 1) / 12.
+    n = F.col("days").cast("decimal(6,0)")
+    square = (n * n).cast("decimal(12,0)")
+    spread = (square * (square - 1) / 12).cast("decimal(25,0)")
+    g = g.where(F.col("days") >= 3).withColumn(
+        "slope_raw", (n * F.col("xy") - F.col("sx") * F.col("sy")).cast("decimal(38,6)") / spread)
     direction = (F.when(F.col("slope_raw") > 0, "increasing")
                  .when(F.col("slope_raw") < 0, "decreasing").otherwise("stable"))
     return g.select(*keys, rnd("slope_raw").alias("slope"), direction.alias("direction"), "days")

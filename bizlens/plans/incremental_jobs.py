@@ -24,7 +24,10 @@ def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales ledger and return the resulting daily revenue table."""
     state = _state(spark, "daily_revenue_stream", data_dir)
     out = os.path.join(state, "changes")
-    dr.run_daily_revenue_stream(spark, data_dir, "txn_lines.parquet", out, os.path.join(state, "checkpoint"))
+    table = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, "txn_lines.parquet"))
+    in_parts = table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory()
+    feed = (table.toString(), "*.parquet") if in_parts else (data_dir, "txn_lines.parquet")
+    dr.run_daily_revenue_stream(spark, *feed, out, os.path.join(state, "checkpoint"))
     return dr.daily_revenue_table(spark, out)
 
 

@@ -476,7 +476,7 @@ def land_sales_ledger(txn: DataFrame, out_dir: str) -> DataFrame:
     from bizlens.operators.ledger import clean_sales
     clean = clean_sales(txn)
     (clean.withColumn("sold_month", F.date_format("sold_at", "yyyy-MM"))
-     .repartition("sold_month").write.mode("errorifexists").partitionBy("sold_month")
+     .hint("rebalance", "sold_month").write.mode("errorifexists").partitionBy("sold_month")
      .parquet(os.path.join(out_dir, "sales_ledger")))
     qa.duplicate_line_counts(txn).write.mode("errorifexists").parquet(os.path.join(out_dir, "removed_repeats"))
     spark = txn.sparkSession

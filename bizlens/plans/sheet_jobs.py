@@ -296,7 +296,9 @@ def sheet_quality_report(spark, data_dir=None):
     coerce = loss.groupBy(*SHEET).agg(
         F.count_if(lost).alias("coercion_losses"),
         F.count_if((kind == "date") & is_ambiguous_date(F.col("value"))).alias("ambiguous_dates"))
-    out = join_on_sheet(join_on_sheet(join_on_sheet(audit, kept, "left"), miss, "left"), coerce, "left")
+    fields = mapped.groupBy(*SHEET).agg(F.collect_set("canonical").alias("fields"))
+    out = join_on_sheet(join_on_sheet(join_on_sheet(join_on_sheet(audit, kept, "left"), miss, "left"), coerce, "left"), fields, "left")
+    out = out.withColumn("missing", F.map_filter("missing", lambda k, _: F.coalesce(F.array_contains("fields", k), F.lit(False))))
     dup = F.coalesce(F.col("kept"), F.lit(0)) - F.coalesce(F.col("rows_after"), F.lit(0))
     issues = F.filter(F.array(
         F.when(F.coalesce(F.col("rows_after"), F.lit(0)) == 0, F.lit("empty_after_cleaning")),

@@ -1,59 +1,63 @@
 """Daily revenue per upload, kept current from the sales-ledger feed.
 
-The feed is read with Structured Streaming in load order.  Repeated deliveries of a
-line (same line_id, identical row, so the same ``loaded_at``) are dropped with
-watermark-bounded de-duplication state; the day totals are a streaming aggregation in
-update mode, so a late line (sold long before it was loaded) updates its own day instead
-of being dropped -- the aggregation has no watermark on the sale date.
-
-Each micro-batch's changed days are written by ``foreachBatch`` as an idempotent
-changelog partition ``batch_id=<n>`` (a retried batch overwrites its own partition).
-The table is the latest version of every (upload_id, day) key in the changelog.
-Progress lives in the streaming checkpoint, so a stopped job resumes where it left off.
+The feed is read with Structured Streaming, many files at a time and in any order.  No line is
+ever too late: there is no watermark.  Repeated deliveries of a line are identical rows, so a
+copy has the same ``loaded_at``; each batch is compared only with the stored lines of the load
+days that it touches.
+
+A batch stores its new line ids under ``lines/batch_id=<n>`` and what they add to each day under
+``days/batch_id=<n>``.  A repeated batch overwrites its own folders, so it changes nothing.  The
+daily table is the sum over all batches.  Progress lives in the streaming checkpoint, so a
+stopped job resumes where it left off.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.money import DEC
 
 KEY = ["upload_id", "day"]
-
-
-def _write_changes(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}")))
-    return write
+LINE_SCHEMA = "line_id bigint, batch_id bigint, load_day date"
+
+
+def _add_batch(out_dir: str):
+    lines_dir, days_dir = os.path.join(out_dir, "lines"), os.path.join(out_dir, "days")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.dropDuplicates(["line_id"]).withColumn("load_day", F.to_date("loaded_at"))
+        if batch_id:
+            stored = spark.read.schema(LINE_SCHEMA).parquet(lines_dir).where(F.col("batch_id") < batch_id)
+            # One row per calendar day: small on any ledger, and it prunes the stored partitions.
+            days = F.broadcast(batch.select(F.to_date("loaded_at").alias("load_day")).distinct())
+            lines = lines.join(stored.join(days, "load_day", "left_semi"), ["load_day", "line_id"], "left_anti")
+        lines = lines.persist()
+        (lines.select("line_id", "load_day").write.mode("overwrite").partitionBy("load_day")
+         .parquet(os.path.join(lines_dir, f"batch_id={batch_id}")))
+        (lines.where("sold_at is not null and revenue is not null")
+         .groupBy("upload_id", F.to_date("sold_at").alias("day"))
+         .agg(F.sum(F.col("revenue").cast(DEC)).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+         .write.mode("overwrite").parquet(os.path.join(days_dir, f"batch_id={batch_id}")))
+        lines.unpersist()
+    return add
 
 
 def run_daily_revenue_stream(spark: SparkSession, feed_dir: str, feed_glob: str, out_dir: str,
-                             checkpoint: str, dedup_delay: str = "30 days") -> None:
+                             checkpoint: str, files_per_batch: int = 1000) -> None:
     """Process everything available in the feed, then stop (re-running resumes)."""
     schema = spark.read.option("pathGlobFilter", feed_glob).parquet(feed_dir).schema
     feed = (spark.readStream.schema(schema).option("pathGlobFilter", feed_glob)
-            .option("maxFilesPerTrigger", 1).parquet(feed_dir))
-    # Event time must be a zoned timestamp; the session zone is UTC, so the cast keeps
-    # the wall-clock value of the zone-less load time.
-    lines = (feed.select("line_id", "upload_id", "sold_at", "revenue",
-                         F.col("loaded_at").cast("timestamp").alias("loaded_at"))
-             .withWatermark("loaded_at", dedup_delay)
-             .dropDuplicatesWithinWatermark(["line_id"])
-             .where(F.col("sold_at").isNotNull() & F.col("revenue").isNotNull()))
-    daily = (lines.groupBy("upload_id", F.to_date("sold_at").alias("day"))
-             .agg(F.sum(F.col("revenue").cast(DEC)).alias("revenue"), F.count(F.lit(1)).alias("lines")))
-    q = (daily.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir))
+    q = (feed.select("line_id", "upload_id", "sold_at", "revenue", "loaded_at").writeStream.foreachBatch(_add_batch(out_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def daily_revenue_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest value of every (upload_id, day) in the changelog."""
-    changes = spark.read.parquet(out_dir)
-    w = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
-    latest = changes.withColumn("rn", F.row_number().over(w)).where("rn = 1")
-    return latest.select(*KEY, F.col("revenue").cast("double").alias("revenue"), F.col("lines").cast("long"))
+    """Revenue and number of lines of every (upload_id, day)."""
+    return (spark.read.parquet(os.path.join(out_dir, "days")).groupBy(*KEY)
+            .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("long").alias("lines")))

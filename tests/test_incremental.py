@@ -40,6 +40,28 @@ def test_stream_in_load_order_equals_batch(spark, odd_dir, tmp_path):
     assert sorted(map(tuple, dr.daily_revenue_table(spark, out).collect())) == want
 
 
+def test_stream_takes_unsorted_part_files(spark, sf001, tmp_path):
+    # Part files in no order of load time, with repeats of one part in another.
+    txn = tb.txn_lines(spark, sf001)
+    feed, out, ckpt = (str(tmp_path / n) for n in ("feed", "out", "ckpt"))
+    shuffled = txn.orderBy(F.xxhash64("line_id"))
+    shuffled.limit(5000).repartition(2).write.parquet(feed)
+    dr.run_daily_revenue_stream(spark, feed, "*.parquet", out, ckpt, files_per_batch=1)
+    txn.repartition(3).write.mode("append").parquet(feed)
+    dr.run_daily_revenue_stream(spark, feed, "*.parquet", out, ckpt, files_per_batch=2)
+    assert sorted(map(tuple, dr.daily_revenue_table(spark, out).collect())) == sorted(map(tuple, _batch_daily(spark, sf001).collect()))
+
+
+def test_slopes_round_exact_sums(spark):
+    from bizlens.operators.timeseries import product_decline
+
+    # Totals 0, 0.01, 0.01: the slope is exactly half a cent and rounds away from zero.
+    rows = [(1, f"2025-01-0{d}", "a", v) for d, v in ((1, 0.0), (2, 0.01), (3, 0.01))]
+    lines = spark.createDataFrame(rows, "upload_id long, sold_at string, product string, revenue double").withColumn("sold_at", F.col("sold_at").cast("timestamp_ntz"))
+    found = product_decline(lines).first()
+    assert (found["slope"], found["direction"], found["days"]) == (0.01, "increasing", 3)
+
+
 def test_kpi_upsert_equals_batch_and_resumes(spark, sf001, tmp_path):
     state = str(tmp_path / "kpi")
     txn = tb.txn_lines(spark, sf001)
