@@ -31,6 +31,8 @@ INDEX_FRAME, SEEK_FRAME = 0x184D2A5D, 0x184D2A5E
 #: Per frame: smallest and largest document id, documents, token ids.
 INDEX_ENTRY = np.dtype([("low", "<i8"), ("high", "<i8"), ("docs", "<u4"), ("tokens", "<u8")])
 SEEK_ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
+#: Up to so many files, one short row each, the running totals are broadcast (about 20 MB).
+BROADCAST_FILES = 100_000
 NO_ID = -(1 << 63)  # stands for a null document id
 
 
@@ -155,6 +157,8 @@ def read_token_files(spark: SparkSession, path: str, wanted: list[int] | None =
     # One row per file, so this running total stays tiny beside the documents.
     order = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     before = files.mapInArrow(totals, "path string, tokens long").select("path", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("before"))
+    if files.select("path").count() <= BROADCAST_FILES:  # else the join moves the ids as well
+        before = F.broadcast(before)
     return files.mapInArrow(run, "path string, id long, start_in_file long, n_tokens long, ids binary").join(before, "path") \
         .select("id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids")
 
