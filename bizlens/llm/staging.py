@@ -25,7 +25,7 @@ class Staging:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a table of this run and return it read back."""
-        df.write.parquet(self.path(name))
+        df.write.parquet(self.path(name), compression="zstd")
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

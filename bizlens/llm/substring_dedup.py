@@ -187,6 +187,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     digests = staging.keep(rows.select("id", digest), "digests")
     firsts = staging.keep(digests.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
     copies = staging.keep(digests.join(firsts, "digest").where("first < id").select("id").distinct(), "copies")
+    staging.drop("digests")
+    staging.drop("firsts")
     phrases = rows.select("id", "body", digest, shard).mapInArrow(_sample(size), "phrase binary, digest binary, shard int") \
         .groupBy("phrase").agg(F.min("digest").alias("a"), F.max("digest").alias("b"), F.collect_set("shard").alias("shards")) \
         .where("a < b").select(F.explode("shards").alias("shard"), "phrase")
@@ -200,8 +202,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = windows.where("hash is null").select("id", "start", "run").union(across) \
         .groupBy("id").agg(F.collect_list(F.struct("start", "run")).alias("spans"))
     marks = spans.join(copies.withColumn("copy", F.lit(True)), "id", "full")
-    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
+    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
+    body = F.col("row")[text_col].cast("binary").alias("body")  # taken after the join, which then moves each text once
     cut = T.StructType([whole.schema["row"], *(T.StructField(n, k) for n, k in
                                               (("n_words", T.LongType()), ("n_removed", T.LongType()), ("kept", T.BinaryType())))])
-    return whole.join(marks, "id", "left").select("row", "body", F.coalesce("copy", F.lit(False)).alias("copy"), "spans") \
+    return whole.join(marks, "id", "left").select("row", body, F.coalesce("copy", F.lit(False)).alias("copy"), "spans") \
         .mapInArrow(_cut(size), cut)

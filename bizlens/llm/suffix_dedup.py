@@ -260,6 +260,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     digests = staging.keep(rows.select("id", F.unhex(F.md5("body")).alias("digest")), "digests")
     firsts = staging.keep(digests.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
     copies = staging.keep(digests.join(firsts, "digest").where("first < id").select("id").distinct(), "copies")
+    staging.drop("digests")
+    staging.drop("firsts")
     marks = rows.select(shard, "body").mapInArrow(_count(size, shards), "bucket int, shard int, marks binary") \
         .repartition(shards, "bucket").mapInArrow(_recurring, "shard int, marks binary")
 
@@ -271,7 +273,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     across = pieces.where("anchor is not null").repartition("anchor").mapInArrow(_sort_and_compare(size), SPANS)
     spans = pieces.where("anchor is null").select("id", "start", "run").union(across).groupBy("id").agg(F.collect_list(F.struct("start", "run")).alias("spans"))
     found = spans.join(copies.withColumn("copy", F.lit(True)), "id", "full")
-    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body"))
+    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
+    body = F.col("row")[text_col].cast("binary").alias("body")  # taken after the join, which then moves each text once
     counts = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
-    return whole.join(found, "id", "left").select("row", "body", F.coalesce("copy", F.lit(False)).alias("copy"), "spans") \
+    return whole.join(found, "id", "left").select("row", body, F.coalesce("copy", F.lit(False)).alias("copy"), "spans") \
         .mapInArrow(_cut(size), T.StructType([whole.schema["row"], *counts, T.StructField("kept", T.BinaryType())]))
