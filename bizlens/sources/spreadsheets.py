@@ -1,157 +1,142 @@
-"""Read uploaded spreadsheet files into ``raw rows``:
-(upload_id, sheet, row_no, cells array<string>), the layout every cleaning job takes.
-
-CSV / text files are read by Spark's CSV reader with an explicit wide all-string schema
-(a one-cell title row must not fix the width of the table), one read per (delimiter,
-encoding) group of uploads.  File order is numbered exactly without a window over a whole
-file: rows of one file split carry consecutive ids, so the position of a row is the
-number of rows in earlier splits of its file plus its offset inside its split (two small
-aggregations and a join).
-
-Workbooks (.xlsx / .xlsm) are zip archives of XML and cannot be split, so each file is
-parsed by one task with the standard library inside ``mapInPandas``: every worksheet
-becomes a sheet, empty cells become nulls, numbers stay as their text.
+"""Read uploaded spreadsheet files into raw rows, the layout every cleaning job takes:
+(upload_id, sheet, row_no, cells array<string>, error).
+
+A quoted cell may hold line breaks and a workbook is a zip archive, so neither kind of file
+can be cut at an arbitrary byte: each file is parsed by one task, which passes its rows on in
+batches.  A file that cannot be read gives a row whose ``error`` says why.  Empty cells are
+null, numbers stay as their text.
 """
 
 from __future__ import annotations
 
+import codecs
+import csv
 import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MAX_COLUMNS = 256
-RAW_SCHEMA = "upload_id bigint, sheet string, row_no bigint, cells array<string>"
-
-
-def _width(cells):
-    """Index of the last non-null cell (0 when none)."""
-    flags = F.reverse(F.transform(cells, lambda x: x.isNotNull()))
-    pos = F.array_position(flags, True)
-    return F.when(pos == 0, F.lit(0)).otherwise(F.size(cells) - pos + 1)
-
-
-def read_csv_uploads(spark: SparkSession, files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """files: (upload_id, path, delimiter, encoding).  One Spark read per distinct
-    (delimiter, encoding); the group list is tiny (a handful of separators/encodings)."""
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    groups = files.select(F.coalesce("delimiter", F.lit(",")).alias("sep"),
-                          F.coalesce("encoding", F.lit("utf-8")).alias("enc")).distinct().collect()
-    out = None
-    for g in groups:
-        chosen = files.where((F.coalesce("delimiter", F.lit(",")) == g["sep"])
-                             & (F.coalesce("encoding", F.lit("utf-8")) == g["enc"]))
-        paths = [r["path"] for r in chosen.select("path").collect()]
-        enc = "utf-8" if g["enc"].lower() in ("utf-8-sig", "utf8") else g["enc"]
-        df = (spark.read.schema(schema).option("header", False).option("sep", g["sep"]).option("encoding", enc)
-              .option("mode", "PERMISSIVE").option("multiLine", True).csv(paths))
-        cells = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
-        df = df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
-                       F.monotonically_increasing_id().alias("rid"), cells.alias("cells"))
-        df = df.join(F.broadcast(chosen.select("upload_id", F.col("path").alias("p0"))),
-                     F.col("path").endswith(F.regexp_replace("p0", "^file:", "")), "inner").drop("p0")
-        out = df if out is None else out.unionByName(df)
-    if out is None:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    out = out.withColumn("cells", F.slice("cells", 1, _width(F.col("cells"))))
-    # BOM left by utf-8-sig files on the first cell
-    out = out.withColumn("cells", F.when(F.size("cells") > 0, F.concat(
-        F.array(F.regexp_replace(F.element_at("cells", 1), "^\ufeff", "")), F.slice("cells", 2, MAX_COLUMNS)))
-        .otherwise(F.col("cells")))
-    blocks = out.groupBy("upload_id", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
-    w = Window.partitionBy("upload_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    numbered = out.join(blocks.select("upload_id", "block", "offset", "first_rid"), ["upload_id", "block"])
-    row_no = F.col("offset") + (F.col("rid") - F.col("first_rid")) + 1
-    return numbered.select("upload_id", F.lit(None).cast("string").alias("sheet"), row_no.alias("row_no"), "cells")
-
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+
+RAW_SCHEMA = "upload_id long, sheet string, row_no long, cells array<string>, error string"
+SEPARATORS = ",;\t|"
+BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+ROWS_PER_BATCH = 5000
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
-
-
-def parse_workbook(content: bytes):
-    """Yield (sheet name, row number, cells) for every row of every worksheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        rels = {}
-        if "xl/_rels/workbook.xml.rels" in names:
-            for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")):
-                rels[r.get("Id")] = r.get("Target")
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        for s in wb.find("m:sheets", _NS):
-            target = rels.get(s.get(_REL), "")
-            path = target.lstrip("/") if target.startswith("/") else "xl/" + target
-            if path not in names:
-                continue
-            root = ET.fromstring(z.read(path))
-            data = root.find("m:sheetData", _NS)
-            if data is None:
-                continue
-            for row in data.findall("m:row", _NS):
-                cells = {}
-                for c in row.findall("m:c", _NS):
-                    t, v = c.get("t"), c.find("m:v", _NS)
-                    if t == "s" and v is not None:
-                        val = shared[int(v.text)]
-                    elif t == "inlineStr":
-                        is_ = c.find("m:is", _NS)
-                        val = _text(is_) if is_ is not None else None
-                    else:
-                        val = v.text if v is not None else None
-                    cells[_col_index(c.get("r"))] = val
-                width = max(cells) + 1 if cells else 0
-                yield s.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
-
-
-def read_workbook_uploads(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """files: (upload_id, path) of .xlsx/.xlsm workbooks."""
-    paths = [r["path"] for r in files.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    binary = spark.read.format("binaryFile").load(paths).select("path", "content")
-    binary = binary.join(F.broadcast(files.select("upload_id", F.col("path").alias("p0"))),
-                         F.col("path").endswith(F.regexp_replace("p0", "^file:", "")), "inner").drop("p0", "path")
-
-    def parse(batches):
-        for pdf in batches:
-            out = []
-            for uid, content in zip(pdf["upload_id"], pdf["content"]):
-                try:
-                    for sheet, r, cells in parse_workbook(bytes(content)):
-                        out.append((int(uid), sheet, r, cells))
-                except (zipfile.BadZipFile, ET.ParseError, KeyError):
-                    continue
-            yield pd.DataFrame(out, columns=["upload_id", "sheet", "row_no", "cells"])
-
-    return binary.mapInPandas(parse, RAW_SCHEMA)
-
-
-def ingest_uploads(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """files: (upload_id, path, file_format, delimiter, encoding) -> raw rows of every
-    supported upload.  Unsupported formats are left to ``upload_load_errors``."""
-    fmt = F.lower(F.regexp_replace("file_format", r"^\s+|\s+$", ""))
-    csv = files.where(fmt == "csv")
-    books = files.where(fmt.isin("xlsx", "xlsm"))
-    return read_csv_uploads(spark, csv).unionByName(read_workbook_uploads(spark, books))
+def decode(content: bytes, encoding: str | None) -> str:
+    """The text of a file: by its byte order mark, the stated encoding, UTF-8 or a western code
+    page, whichever fits first."""
+    marked = [name for mark, name in BYTE_ORDER_MARKS.items() if content.startswith(mark)]
+    for name in (*marked, encoding, "utf-8", "cp1252"):
+        try:
+            if name:
+                return content.decode(name)
+        except (UnicodeDecodeError, LookupError):
+            continue
+    return content.decode("latin-1")
+
+
+def find_separator(text: str, lines: int = 50) -> str:
+    """The separator that cuts most of the first rows into the same number of cells, two or more."""
+    def agreement(separator: str) -> tuple[int, int]:
+        rows = islice(csv.reader(io.StringIO(text, newline=""), delimiter=separator), lines)
+        widths = Counter(len(row) for row in rows if len(row) > 1)
+        return max(((n, width) for width, n in widths.items()), default=(0, 0))
+    return max(SEPARATORS, key=agreement)
+
+
+def csv_rows(content: bytes, separator: str | None, encoding: str | None) -> Iterator[tuple]:
+    """(None, row number, cells) of every row, blank lines included."""
+    csv.field_size_limit((1 << 31) - 1)
+    text = decode(content, encoding)
+    for number, row in enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=separator or find_separator(text)), start=1):
+        yield None, number, [cell or None for cell in row]
+
+
+def _column(reference: str) -> int:
+    number = 0
+    for letter in re.match("[A-Z]+", reference)[0]:
+        number = number * 26 + ord(letter) - 64
+    return number - 1
+
+
+def _text(element: ET.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+
+
+def _cell(cell: ET.Element, shared: list[str]) -> str | None:
+    value = cell.find(f"{_MAIN}v")
+    if cell.get("t") == "inlineStr":
+        return _text(cell) or None
+    if value is None or value.text is None:
+        return None
+    return shared[int(value.text)] if cell.get("t") == "s" else value.text
+
+
+def workbook_rows(content: bytes) -> Iterator[tuple]:
+    """(sheet name, row number, cells) of every row of every worksheet.  Rows and cells that do
+    not state their position follow the one before them."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        def part(name: str) -> ET.Element:
+            return ET.fromstring(book.read(name)) if name in book.namelist() else ET.Element("none")
+
+        shared = [_text(item) for item in part("xl/sharedStrings.xml").findall(f"{_MAIN}si")]
+        targets = {r.get("Id"): r.get("Target") for r in part("xl/_rels/workbook.xml.rels")}
+        for sheet in ET.fromstring(book.read("xl/workbook.xml")).iter(f"{_MAIN}sheet"):
+            target = targets.get(sheet.get(_REL), "")
+            number = 0
+            for row in part(target[1:] if target.startswith("/") else f"xl/{target}").iter(f"{_MAIN}row"):
+                number, cells = int(row.get("r") or number + 1), []
+                for cell in row.iter(f"{_MAIN}c"):
+                    at = _column(cell.get("r")) if cell.get("r") else len(cells)
+                    cells += [None] * (at - len(cells)) + [_cell(cell, shared)]
+                yield sheet.get("name"), number, cells
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(file: dict) -> Iterator[tuple]:
+        if not file["content"]:
+            yield file["upload_id"], None, None, None, "file is missing or empty"
+            return
+        try:
+            found = csv_rows(file["content"], file["delimiter"], file["encoding"]) if file["kind"] == "csv" else workbook_rows(file["content"])
+            for row in found:
+                yield file["upload_id"], *row, None
+        except Exception as problem:  # whatever is wrong with one upload, the others are still read
+            yield file["upload_id"], None, None, None, f"{type(problem).__name__}: {problem}"
+
+    kinds = (pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.string())
+    for batch in batches:
+        for i in range(batch.num_rows):
+            found = rows(batch.slice(i, 1).to_pylist()[0])
+            while part := list(islice(found, ROWS_PER_BATCH)):
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*part), kinds)], names=["upload_id", "sheet", "row_no", "cells", "error"])
+
+
+def parse_uploads(files: DataFrame) -> DataFrame:
+    """Raw rows of ``files(upload_id, content, file_format, delimiter, encoding)``.  A null
+    delimiter or encoding is found from the content.  Other formats than csv, xlsx and xlsm are
+    left to ``upload_load_errors``; a null or empty ``content`` gives an error row."""
+    kind = F.lower(F.regexp_replace("file_format", r"^\s+|\s+$", ""))
+    return files.where(kind.isin("csv", "xlsx", "xlsm")).select("upload_id", "content", kind.alias("kind"), "delimiter", "encoding") \
+        .mapInArrow(_parse, RAW_SCHEMA)
+
+
+def read_uploads(spark: SparkSession, folder: str, uploads: DataFrame) -> DataFrame:
+    """Raw rows of the files that ``uploads(upload_id, path, file_format, delimiter, encoding)``
+    lists, with paths relative to ``folder``.  A listed file that is missing or
+    empty gives an error row."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder) \
+        .select(F.col("path").substr(F.lit(len(root) + 2), F.length("path")).alias("path"), "content")
+    return parse_uploads(uploads.join(files, "path", "left"))
