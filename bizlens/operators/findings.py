@@ -27,6 +27,7 @@ RULES = {
     "mom_change": ("trend", 12), "surge": ("anomaly", 13), "drop": ("anomaly", 14),
     "low_stock": ("inventory", 15), "excess_stock": ("inventory", 16), "inventory_summary": ("inventory", 17),
     "supplier_concentration": ("supplier", 18), "revenue_summary": ("sales", 0), "peak_weekday": ("sales", 19),
+    "concentration_anomaly": ("product", 20),
 }
 
 
@@ -137,6 +138,13 @@ def info_findings(vertical_kpis: DataFrame, peak_wd: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
+def concentration_findings(risks: DataFrame, described: DataFrame) -> DataFrame:
+    """Products with a risky share of revenue that no title of the upload's other findings names."""
+    told = described.select(KEY, "title").alias("told")
+    new = risks.alias("risk").join(told, (F.col(f"risk.{KEY}") == F.col(f"told.{KEY}")) & F.col("title").contains(F.col("product")), "left_anti")
+    return _row(new, "concentration_anomaly", F.when(F.col("risk") == "high", "high").otherwise("medium"), F.col("product"), F.col("pct"))
+
+
 # --- presentation: type, title, explanation, action --------------------------------------
 
 def _fmt(template: str, *cols) -> F.Column:
@@ -174,12 +182,13 @@ def describe(findings: DataFrame) -> DataFrame:
         .when(r == "supplier_concentration", _fmt("Top 3 suppliers take %.1f%% of purchase spend", v))
         .when(r == "revenue_summary", _fmt("Total revenue %,.2f", v))
         .when(r == "peak_weekday", F.concat(F.lit("Busiest day: "), s))
+        .when(r == "concentration_anomaly", _fmt("Revenue depends on %s (%.1f%%)", s, v))
     )
     explanation = (
         F.when(r == "low_margin", _fmt("Gross margin of %.1f%% is below the %.0f%% expected for this business type.", v, thr))
         .when(r == "gross_margin", _fmt("Revenue minus cost leaves a gross margin of %.1f%%.", v))
         .when(r == "negative_margin", _fmt("%d sale lines have a cost above their revenue.", v.cast("long")))
-        .when(r.isin("top_product_share", "best_seller"), _fmt("%s accounts for %.1f%% of revenue.", s, v))
+        .when(r.isin("top_product_share", "best_seller", "concentration_anomaly"), _fmt("%s accounts for %.1f%% of revenue.", s, v))
         .when(r.isin("weak_item", "weak_product"), _fmt("%s has only %.1f%% of revenue among the top ten.", s, v))
         .when(r == "customer_concentration", _fmt("%s together account for %.1f%% of revenue.", s, v))
         .when(r == "customer_dominance", _fmt("A single customer, %s, accounts for %.1f%% of revenue.", s, v))
@@ -196,7 +205,7 @@ def describe(findings: DataFrame) -> DataFrame:
     action = (
         F.when(r == "low_margin", F.lit("Review prices and supplier costs of the lowest-margin products."))
         .when(r == "negative_margin", F.lit("Check the prices and cost records of lines sold at a loss."))
-        .when(r == "top_product_share", F.lit("Broaden sales beyond the leading product."))
+        .when(r.isin("top_product_share", "concentration_anomaly"), F.lit("Broaden sales beyond the leading product."))
         .when(r.isin("weak_item", "weak_product"), F.lit("Review promotion, pricing or listing of this item."))
         .when(r.isin("customer_concentration", "customer_dominance"),
               F.lit("Win more customers to reduce dependence on a few accounts."))
@@ -233,6 +242,13 @@ def findings_by_severity(merged: DataFrame) -> DataFrame:
                       "title", "explanation", "action")
 
 
+def finding_counts(merged: DataFrame) -> DataFrame:
+    """Per business: findings in all, critical and high ones, and the uploads they come from."""
+    return merged.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("severity") == "critical").alias("critical"),
+        F.count_if(F.col("severity") == "high").alias("high"), F.count_distinct(KEY).alias("sources"))
+
+
 def immediate_actions(ordered: DataFrame, limit: int = 8) -> DataFrame:
     """Up to ``limit`` numbered actions per business, most severe first."""
     a = ordered.where(F.col("action").isNotNull())

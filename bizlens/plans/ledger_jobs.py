@@ -416,8 +416,10 @@ def all_findings(spark, data_dir=None) -> DataFrame:
     out = stock_findings(L)
     for p in parts:
         out = out.unionByName(p.withColumn("rank", rank_one))
-    out = out.join(L.verticals.select("upload_id", "vertical"), "upload_id", "left")
-    return fd.describe(out)
+    vertical = L.verticals.select("upload_id", "vertical")
+    described = fd.describe(out.join(vertical, "upload_id", "left"))
+    shares = fd.concentration_findings(sh.concentration_risk(L.sales), described).withColumn("rank", rank_one)
+    return described.unionByName(fd.describe(shares.join(vertical, "upload_id", "left")))
 
 
 def findings_build(spark, data_dir=None):
@@ -430,6 +432,11 @@ def findings_by_severity(spark, data_dir=None):
     return fd.findings_by_severity(fd.merge_findings(all_findings(spark, data_dir), _L(spark, data_dir).uploads))
 
 
+def finding_counts(spark, data_dir=None):
+    """How many findings each business has, by the severities that a report's head names."""
+    return fd.finding_counts(fd.merge_findings(all_findings(spark, data_dir), _L(spark, data_dir).uploads))
+
+
 def immediate_actions(spark, data_dir=None):
     return fd.immediate_actions(findings_by_severity(spark, data_dir))
 
