@@ -87,17 +87,37 @@ def sheet_ledger(canon: DataFrame) -> DataFrame:
         F.col("date").alias("bought_at"), F.col("row_no").alias("count_id"))
 
 
+class SheetLedgers(Ledgers):
+    """Cleaned spreadsheet rows in the place of the ledgers.  Every sheet counts as an upload of
+    its own, so ``upload_id`` is the sheet's key in ``rows`` and ``sheets``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, rows: DataFrame, sheets: DataFrame):
+        super().__init__(spark, data_dir)
+        lines = rows.drop("business_id", "vertical", "upload", "sheet")
+        self.sales = lines.where("entity_type = 'sales'")
+        self.purchases = lines.where("entity_type = 'purchases'")
+        self.stock = lines.where("entity_type = 'inventory'")
+        self.verticals = sheets.select("upload_id", "business_id", "vertical")
+        self.uploads = sheets.select("upload_id", "business_id", "uploaded_at")
+
+
 def business_export_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole run over uploaded spreadsheets: clean and map every sheet, classify its
-    entity, and compute the vertical's KPIs per sheet; sheets that cannot be analysed get
-    a ``skipped`` row with the reason.  Output (business_id, upload_id, sheet, entity_type,
-    metric, value, note)."""
+    entity, compute the vertical's KPIs per sheet, and rank each business's findings.
+
+    Output (business_id, upload_id, sheet, entity_type, metric, value, note, position, severity).
+    Findings have a position in their business's report, their rule as metric and their title as
+    note.  A sheet that cannot be analysed gives a ``skipped`` row with the reason."""
     run = sj.SheetRun(spark, data_dir, persist=True, supported_only=True)
     canon = sj.canonical_rows(run)
     ent = sj.sheet_entity_type(run)
     vert = Ledgers(spark, data_dir).verticals.select("upload_id", "business_id", "vertical")
     rows = sheet_ledger(canon)
-    rows = sj.join_on_sheet(rows, ent.select("upload_id", "sheet", "entity_type")).join(vert, "upload_id")
+    rows = sj.join_on_sheet(rows, ent.select("upload_id", "sheet", "entity_type", "fields")).join(vert, "upload_id")
+    # A purchase sheet names its spend cost, total cost or, like a sale, revenue.
+    spend = (F.when(F.array_contains("fields", "cost"), F.col("cost")).when(F.array_contains("fields", "total_cost"), F.col("total_cost"))
+             .otherwise(F.col("revenue")))
+    rows = rows.withColumn("total_cost", F.when(F.col("entity_type") == "purchases", spend).otherwise(F.col("total_cost"))).drop("fields")
     # Metrics are per (upload, sheet): key the operators on a sheet id.
     rows = rows.withColumn("sheet_key", F.xxhash64("upload_id", "sheet"))
     keyed = rows.withColumnRenamed("upload_id", "upload").withColumnRenamed("sheet_key", "upload_id")
@@ -124,6 +144,12 @@ def business_export_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     found = metrics.join(sheets, "upload_id").select(
         "business_id", F.col("upload").alias("upload_id"), "sheet", "entity_type", "metric", "value",
         F.lit(None).cast("string").alias("note"))
+    uploaded = run.uploads.select(F.col("upload_id").alias("upload"), "uploaded_at")
+    known = keyed.select("upload_id", "upload", "vertical").distinct().join(sheets.drop("upload"), "upload_id").join(uploaded, "upload").checkpoint(eager=True)
+    ranked = lj.findings_by_severity(SheetLedgers(spark, data_dir, keyed, known))
+    ranked = ranked.drop("business_id").join(known, "upload_id").select(
+        "business_id", F.col("upload").alias("upload_id"), "sheet", "entity_type", F.col("rule").alias("metric"), "value",
+        F.col("title").alias("note"), F.col("position").cast("int"), "severity")
     all_sheets = sj.join_on_sheet(ent.select("upload_id", "sheet", "entity_type"),
                                   canon_counts, "left")
     all_sheets = all_sheets.join(vert, "upload_id")
@@ -133,4 +159,4 @@ def business_export_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
               .otherwise(F.concat(F.lit("no analysis for "), F.col("entity_type"), F.lit(" sheets"))))
     skip_rows = skipped.select("business_id", "upload_id", "sheet", "entity_type", F.lit("skipped").alias("metric"),
                                F.lit(None).cast("double").alias("value"), reason.alias("note"))
-    return found.unionByName(skip_rows)
+    return found.unionByName(skip_rows).unionByName(ranked, allowMissingColumns=True)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from bizlens.plans import ledger_jobs, sheet_jobs
+from bizlens.plans import business_jobs, ledger_jobs, sheet_jobs
 from tests.small_business import PURCHASES, RESTAURANT, RETAIL, RETAIL_STOCK, STOCK, WHOLESALE, write_folder
 
 
@@ -96,3 +96,13 @@ def test_clean_rows_and_quality(spark, folder):
     report = sheet_jobs.sheet_quality_report(spark, folder)
     assert rows(report, "rows_after", "columns_after", "duplicates_removed", "missing", "coercion_losses", "date_from", "date_to", "issues") == [
         (2, 6, 1, {"quantity": 1}, 1, "2025-05-01", "2025-05-02", ["unparsed_values", "duplicate_rows"])]
+
+
+def test_analysis_of_uploaded_sheets(spark, folder):
+    found = business_jobs.business_export_analysis(spark, folder)
+    result = {r["metric"]: (r["business_id"], r["upload_id"], r["entity_type"], r["value"], r["severity"]) for r in found.collect()}
+    assert result["total_revenue"] == (2, RETAIL, "sales", 19.5, None)
+    assert result["best_seller"] == (2, RETAIL, "sales", 53.8, "low")  # tea brings 10.50 of 19.50
+    assert result["concentration_anomaly"] == (2, RETAIL, "sales", 46.2, "high")
+    assert result["revenue_summary"] == (2, RETAIL, "sales", 19.5, "info")
+    assert "skipped" not in result
