@@ -12,7 +12,8 @@ hash is its anchor, so equal strings have equal anchors:
    string, and all but the smallest id's are marked.
 4. The marked bytes are cut out of the documents.
 
-Exact copies of a whole text are recognised by a digest and skip steps 2 and 3."""
+Exact copies of a whole text are recognised by a digest and skip steps 2 and 3.  Documents are
+dealt into shards once: steps 2 and 4 read the same shuffled texts."""
 
 from __future__ import annotations
 
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from bizlens.llm.bytescan import SliceHash, buffer_of, text_slices
 from bizlens.llm.staging import Staging
 from bizlens.llm.suffix_array import suffix_array
 
-GRAM = 14
+GRAM = 24  # long enough to recur rarely by chance, which decides how many stretches are compared
 SPANS = "id long, start int, run int"
 
 
@@ -116,48 +118,49 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(shard[cut]), pa.array([m.astype("<u8").tobytes() for m in np.split(mark, cut[1:])], pa.binary())], names=["shard", "marks"])
 
 
-def _stretches(size: int, shards: int):
-    """One shard: documents (id, body), recurring marks (marks) and copies (id, copy).  Gives
-    stretches to compare, and spans settled here because a smaller id of the shard holds the
-    same stretch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches, marks, copies = list(batches), [np.zeros(0, np.uint64)], set()
-        for batch in batches:
-            marks += [np.frombuffer(m, "<u8") for m in batch.column("marks").drop_null().to_pylist()]
-            copies.update(batch.column("id").filter(batch.column("copy")).to_pylist())
-        marks, seen = np.unique(np.concatenate(marks)), {}
-        if not len(marks):
-            return
-        for batch in batches:
-            rows = batch.filter(pa.array([b and i not in copies for i, b in zip(batch.column("id").to_pylist(), batch.column("body").is_valid().to_pylist())], pa.bool_()))
-            for part in text_slices(rows, "body"):
-                data, offsets = buffer_of(part.column("body"))
-                first, run, value, text = anchors(data, offsets, size)
-                near = np.isin(_mark(value, shards), marks)
-                first, run, value, text = first[near], run[near], value[near], text[near]
-                raw, ids = data.tobytes(), part.column("id").to_numpy()[text]
-                out = []
-                for key, doc, start, count, at in zip(value.view(np.int64).tolist(), ids.tolist(), (first - offsets[text]).tolist(), run.tolist(), first.tolist()):
-                    piece = raw[at:at + count + size - 1]
-                    known = seen.get(piece)
-                    if known is None or doc < known[0]:
-                        seen[piece] = (doc, key, start, count)
-                        if known:
-                            out.append((known[0], known[2], known[3]))
-                    elif doc > known[0]:
-                        out.append((doc, start, count))
-                if out:
-                    ids, starts, counts = zip(*out)
-                    yield _spans(pa.nulls(len(out), pa.int64()), ids, starts, counts, pa.nulls(len(out), pa.binary()))
-        pieces = list(seen)
-        for i in range(0, len(pieces), 20_000):
-            ids, keys, starts, counts = zip(*(seen[p] for p in pieces[i:i + 20_000]))
-            yield _spans(pa.array(keys, pa.int64()), ids, starts, counts, pa.array(pieces[i:i + 20_000], pa.binary()))
+def _texts(table: pa.Table, text_at: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a shard's documents (row, id), with the row's text as bytes in ``body``."""
+    for batch in table.to_batches():
+        body = pc.struct_field(batch.column("row"), indices=[text_at]).cast(pa.binary())
+        yield from text_slices(pa.record_batch([batch.column("row"), batch.column("id"), body], names=["row", "id", "body"]), "body")
+
+
+def _stretches(size: int, shards: int, text_at: int):
+    """One shard's documents, and its recurring marks (marks) and copies (id).  Gives
+    stretches to compare, and without their bytes the spans settled here because a smaller id of
+    the shard holds the same stretch.  Those are dealt by document, so that a passage that very
+    many documents share does not gather its spans in one task."""
+    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
+        marks = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(m, "<u8") for m in known["marks"].drop_null().to_pylist()]))
+        copies, seen, found = known["id"].drop_null().combine_chunks(), {}, []
+        for part in _texts(docs, text_at) if len(marks) else ():
+            part = part.filter(pc.and_(part.column("id").is_valid(), pc.invert(pc.is_in(part.column("id"), value_set=copies))))
+            data, offsets = buffer_of(part.column("body"))
+            first, count, value, text = anchors(data, offsets, size)
+            near = np.isin(_mark(value, shards), marks)
+            first, count, value, text = first[near], count[near], value[near], text[near]
+            raw, ids, out = data.tobytes(), part.column("id").to_numpy()[text], []
+            for key, doc, start, n, at in zip(value.view(np.int64).tolist(), ids.tolist(), (first - offsets[text]).tolist(), count.tolist(), first.tolist()):
+                piece = raw[at:at + n + size - 1]
+                least = seen.get(piece)
+                if least is None or doc < least[0]:
+                    seen[piece] = (doc, key, start, n)
+                    if least:
+                        out.append((least[0], least[2], least[3]))
+                elif doc > least[0]:
+                    out.append((doc, start, n))
+            if out:
+                ids, starts, counts = zip(*out)
+                found.append(_spans(ids, ids, starts, counts, pa.nulls(len(out), pa.binary())))
+        if seen:
+            ids, keys, starts, counts = zip(*seen.values())
+            found.append(_spans(keys, ids, starts, counts, pa.array(seen, pa.binary())))
+        return pa.Table.from_batches(found or [_spans([], [], [], [], pa.array([], pa.binary()))])
     return run
 
 
-def _spans(keys: pa.Array, ids, starts, counts, pieces: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([keys, pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(counts, pa.int32()), pieces],
+def _spans(keys, ids, starts, counts, pieces: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(counts, pa.int32()), pieces],
                            names=["anchor", "id", "start", "run", "piece"])
 
 
@@ -190,11 +193,17 @@ def repeated_starts(pieces: list[bytes], ids: np.ndarray, counts: np.ndarray, si
 def _sort_and_compare(size: int, most: int = 2_000_000):
     """Suffix arrays over the stretches of this task, a few anchors at a time: about ``most``
     bytes, or one anchor's stretches if they are longer.  A stretch that several documents have
-    word for word is sorted once, and one that is alone with its anchor not at all."""
+    word for word is sorted once, and one that is alone with its anchor not at all.  Settled
+    spans pass through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
+        held = []
+        for batch in batches:
+            compared = batch.column("piece").is_valid()
+            held.append(batch.filter(compared))
+            yield batch.filter(pc.invert(compared)).select(["id", "start", "run"])
+        if not sum(batch.num_rows for batch in held):
             return
-        table = pa.Table.from_batches(batches)
+        table = pa.Table.from_batches(held)
         piece, ids = table["piece"].combine_chunks().dictionary_encode().indices.to_numpy(), table["id"].to_numpy()
         order = np.lexsort((ids, piece))
         same = np.concatenate([[False], piece[order][1:] == piece[order][:-1]])
@@ -225,23 +234,30 @@ def _sort_and_compare(size: int, most: int = 2_000_000):
     return run
 
 
-def _cut(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "body"):
-                rows = []
-                for body, copy, spans in zip(part.column("body").to_pylist(), part.column("copy").to_pylist(), part.column("spans").to_pylist()):
-                    body = body or b""
-                    drop = np.zeros(len(body) + 1, np.int64)
-                    if copy and len(body) >= size:
-                        drop[0] = 1
-                    for span in spans or ():
-                        drop[span["start"]] += 1
-                        drop[span["start"] + span["run"] + size - 1] -= 1
-                    gone = np.cumsum(drop[:-1]) > 0
-                    rows.append((len(body), int(gone.sum()), int(np.sum(gone[1:] & ~gone[:-1]) + gone[:1].sum()), np.frombuffer(body, np.uint8)[~gone].tobytes()))
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.record_batch([part.column("row"), *columns], names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(size: int, text_at: int):
+    """One shard's documents without the bytes that its spans (id, start, run) cover."""
+    def run(docs: pa.Table, spans: pa.Table) -> pa.Table:
+        spans = spans.sort_by("id")
+        owner, start = spans["id"].to_numpy(), spans["start"].to_numpy().astype(np.int64)
+        stop, cut = start + spans["run"].to_numpy() + size - 1, []
+        for part in _texts(docs, text_at):
+            ids = part.column("id").fill_null(0).to_numpy()
+            low, high = np.searchsorted(owner, ids), np.searchsorted(owner, ids, side="right")
+            high = np.where(part.column("id").is_valid().to_numpy(zero_copy_only=False), high, low)
+            rows = []
+            for body, a, b in zip(part.column("body").to_pylist(), low.tolist(), high.tolist()):
+                body = body or b""
+                if a == b:
+                    rows.append((len(body), 0, 0, body))
+                    continue
+                drop = np.bincount(np.minimum(start[a:b], len(body)), minlength=len(body) + 1) - np.bincount(np.minimum(stop[a:b], len(body)), minlength=len(body) + 1)
+                gone = np.cumsum(drop[:-1]) > 0
+                rows.append((len(body), int(gone.sum()), int(np.sum(gone[1:] & ~gone[:-1]) + gone[:1].sum()), np.frombuffer(body, np.uint8)[~gone].tobytes()))
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+            cut.append(pa.record_batch([part.column("row"), *columns], names=["row", "n_bytes", "n_removed", "n_spans", "kept"]))
+        if cut:
+            return pa.Table.from_batches(cut)
+        return pa.table({"row": docs["row"]} | {n: pa.array([], pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")} | {"kept": pa.array([], pa.binary())})
     return run
 
 
@@ -253,28 +269,24 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     nothing elsewhere.  Rows that repeat an id count as one document.  ``kept`` may cut a
     character in two, as strings are compared as bytes."""
     staging = Staging(docs.sparkSession, "strings")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body")).where("id is not null and body is not null")
-    shards = (rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // shard_text_bytes + 1
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
-
-    digests = staging.keep(rows.select("id", F.unhex(F.md5("body")).alias("digest")), "digests")
+    text_at = [c.lower() for c in docs.columns].index(text_col.lower())
+    key, body = F.col(id_col).cast("long"), F.col(text_col).cast("binary")
+    shards = (docs.agg(F.sum(F.octet_length(body))).first()[0] or 0) // shard_text_bytes + 1
+    shard = lambda c: F.pmod(F.xxhash64(c), F.lit(shards)).cast("int").alias("shard")
+    rows = docs.select(key.alias("id"), body.alias("body")).where("id is not null and body is not null")
+    texts = docs.select(F.struct("*").alias("row"), key.alias("id"), shard(F.coalesce(key, F.xxhash64(body)))).repartition(shards, "shard")
+
+    digests = staging.keep(rows.select("id", F.unhex(F.md5("body")).alias("digest"), (F.octet_length("body") - (size - 1)).alias("run")).where("run > 0"), "digests")
     firsts = staging.keep(digests.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
-    copies = staging.keep(digests.join(firsts, "digest").where("first < id").select("id").distinct(), "copies")
+    copies = staging.keep(digests.join(firsts, "digest").where("first < id").groupBy("id").agg(F.max("run").alias("run")), "copies")
     staging.drop("digests")
     staging.drop("firsts")
-    marks = rows.select(shard, "body").mapInArrow(_count(size, shards), "bucket int, shard int, marks binary") \
+    marks = rows.select(shard("id"), "body").mapInArrow(_count(size, shards), "bucket int, shard int, marks binary") \
         .repartition(shards, "bucket").mapInArrow(_recurring, "shard int, marks binary")
+    known = marks.select("shard", F.lit(None).cast("long").alias("id"), "marks").union(copies.select(shard("id"), "id", F.lit(None).cast("binary")))
 
-    no = lambda kind: F.lit(None).cast(kind)
-    inputs = rows.select(shard, "id", "body", no("binary").alias("marks"), F.lit(False).alias("copy")) \
-        .union(marks.select("shard", no("long"), no("binary"), "marks", F.lit(False))) \
-        .union(copies.select(shard, "id", no("binary"), no("binary"), F.lit(True)))
-    pieces = staging.keep(inputs.repartition(shards, "shard").mapInArrow(_stretches(size, shards), f"anchor long, {SPANS}, piece binary"), "pieces")
-    across = pieces.where("anchor is not null").repartition("anchor").mapInArrow(_sort_and_compare(size), SPANS)
-    spans = pieces.where("anchor is null").select("id", "start", "run").union(across).groupBy("id").agg(F.collect_list(F.struct("start", "run")).alias("spans"))
-    found = spans.join(copies.withColumn("copy", F.lit(True)), "id", "full")
-    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-    body = F.col("row")[text_col].cast("binary").alias("body")  # taken after the join, which then moves each text once
+    pieces = texts.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_stretches(size, shards, text_at), f"anchor long, {SPANS}, piece binary")
+    spans = pieces.repartition(shards, "anchor").mapInArrow(_sort_and_compare(size), SPANS).union(copies.select("id", F.lit(0).alias("start"), "run"))
     counts = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
-    return whole.join(found, "id", "left").select("row", body, F.coalesce("copy", F.lit(False)).alias("copy"), "spans") \
-        .mapInArrow(_cut(size), T.StructType([whole.schema["row"], *counts, T.StructField("kept", T.BinaryType())]))
+    return texts.groupBy("shard").cogroup(spans.select(shard("id"), "id", "start", "run").groupBy("shard")) \
+        .applyInArrow(_cut(size, text_at), T.StructType([texts.schema["row"], *counts, T.StructField("kept", T.BinaryType())]))
