@@ -3,7 +3,7 @@ product concentration risks, plus their union."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions.money import rnd
@@ -12,6 +12,17 @@ from bizlens.operators.quality import numeric_values
 KEY = "upload_id"
 
 
+GRID = 400
+
+
+def _from_grid(percentage: float) -> Column:
+    """The interpolated quantile of ``n`` values, read from ``grid``, their quantiles at 1/400 to
+    399/400.  Up to 400 values all lie on the grid; beyond, ranks are off by at most n/400."""
+    rank = (F.col("n") - 1) * percentage
+    below, above = (F.get("grid", F.floor((GRID * (edge(rank) + 1) - 1) / F.col("n")).cast("int") - 1) for edge in (F.floor, F.ceil))
+    return below + (above - below) * (rank - F.floor(rank))
+
+
 def iqr_outliers(lines: DataFrame, exact: bool = True, accuracy: int = 10000,
                  max_share: float = 0.2, min_n: int = 4) -> DataFrame:
     """Values outside [q1 - 1.5 IQR, q3 + 1.5 IQR] per (upload, column); a column whose
@@ -19,11 +30,14 @@ def iqr_outliers(lines: DataFrame, exact: bool = True, accuracy: int = 10000,
 
     Bounds are one row per (upload, column); they are joined back to the values, and the
     outlier count per column is a second small aggregation joined to the hits.
-    ``exact=False`` uses percentile_approx with rank error 1/accuracy of n."""
+    ``exact=False`` estimates the quartiles from a sketch of bounded size: their rank is off by
+    less than one hundredth of n, and for short columns not at all."""
     v = numeric_values(lines, extra=("line_id",))
-    q = (F.percentile("value", [0.25, 0.75]) if exact
-         else F.percentile_approx("value", [0.25, 0.75], accuracy))
-    b = v.groupBy(KEY, "column_name").agg(q.alias("q"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_n)
+    found = (F.percentile("value", [0.25, 0.75]).alias("q") if exact
+             else F.percentile_approx("value", [i / GRID for i in range(1, GRID)], accuracy).alias("grid"))
+    b = v.groupBy(KEY, "column_name").agg(found, F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_n)
+    if not exact:
+        b = b.withColumn("q", F.array(_from_grid(0.25), _from_grid(0.75)))
     iqr = F.col("q")[1] - F.col("q")[0]
     b = b.select(KEY, "column_name", "n", (F.col("q")[0] - 1.5 * iqr).alias("lo"), (F.col("q")[1] + 1.5 * iqr).alias("hi"))
     hits = v.join(b, [KEY, "column_name"]).where((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")))
