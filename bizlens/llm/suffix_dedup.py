@@ -132,7 +132,7 @@ def _stretches(size: int, shards: int, text_at: int):
     many documents share does not gather its spans in one task."""
     def run(docs: pa.Table, known: pa.Table) -> pa.Table:
         marks = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(m, "<u8") for m in known["marks"].drop_null().to_pylist()]))
-        copies, seen, found = known["id"].drop_null().combine_chunks(), {}, []
+        copies, seen, again, found = known["id"].drop_null().combine_chunks(), {}, {}, []
         for part in _texts(docs, text_at) if len(marks) else ():
             part = part.filter(pc.and_(part.column("id").is_valid(), pc.invert(pc.is_in(part.column("id"), value_set=copies))))
             data, offsets = buffer_of(part.column("body"))
@@ -146,15 +146,22 @@ def _stretches(size: int, shards: int, text_at: int):
                 if least is None or doc < least[0]:
                     seen[piece] = (doc, key, start, n)
                     if least:
-                        out.append((least[0], least[2], least[3]))
+                        out += [(least[0], s, n) for s in (least[2], *again.pop(piece, ()))]
                 elif doc > least[0]:
                     out.append((doc, start, n))
+                elif start != least[2]:  # the document holds the stretch several times
+                    again.setdefault(piece, set()).add(start)
             if out:
                 ids, starts, counts = zip(*out)
                 found.append(_spans(ids, ids, starts, counts, pa.nulls(len(out), pa.binary())))
         if seen:
-            ids, keys, starts, counts = zip(*seen.values())
-            found.append(_spans(keys, ids, starts, counts, pa.array(seen, pa.binary())))
+            rows, pieces = list(seen.values()), list(seen)
+            for piece, more in again.items():
+                doc, key, _, n = seen[piece]
+                rows += [(doc, key, start, n) for start in more]
+                pieces += [piece] * len(more)
+            ids, keys, starts, counts = zip(*rows)
+            found.append(_spans(keys, ids, starts, counts, pa.array(pieces, pa.binary())))
         return pa.Table.from_batches(found or [_spans([], [], [], [], pa.array([], pa.binary()))])
     return run
 
@@ -192,9 +199,9 @@ def repeated_starts(pieces: list[bytes], ids: np.ndarray, counts: np.ndarray, si
 
 def _sort_and_compare(size: int, most: int = 2_000_000):
     """Suffix arrays over the stretches of this task, a few anchors at a time: about ``most``
-    bytes, or one anchor's stretches if they are longer.  A stretch that several documents have
-    word for word is sorted once, and one that is alone with its anchor not at all.  Settled
-    spans pass through."""
+    bytes, or one anchor's stretches if they are longer.  A stretch that occurs several times
+    word for word is sorted once, and one that is alone with its anchor not at all.  What is found
+    in it holds wherever its smallest id has it.  Settled spans pass through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -210,13 +217,17 @@ def _sort_and_compare(size: int, most: int = 2_000_000):
         fresh = np.flatnonzero(~same)
         least = np.repeat(ids[order][fresh], np.diff(np.append(fresh, len(order))))
         yield from table.take(pa.array(order[ids[order] > least])).select(["id", "start", "run"]).to_batches()
-        anchor = table["anchor"].to_numpy()[order[~same]]
+        own = ids[order] == least
+        places = np.split(table["start"].to_numpy()[order[own]], np.flatnonzero(~same[own])[1:])
+        anchor = table["anchor"].to_numpy()[order[fresh]]
         _, at, count = np.unique(anchor, return_inverse=True, return_counts=True)
-        table = table.take(pa.array(order[~same][count[at] > 1])).sort_by("anchor").combine_chunks()
+        several = np.flatnonzero(count[at] > 1)
+        several = several[np.argsort(anchor[several], kind="stable")]
+        table, places = table.take(pa.array(order[fresh[several]])).combine_chunks(), [places[i] for i in several.tolist()]
         if not table.num_rows:
             return
         anchor, ids = table["anchor"].to_numpy(), table["id"].to_numpy()
-        start, counts = table["start"].to_numpy(), table["run"].to_numpy().astype(np.int64)
+        counts = table["run"].to_numpy().astype(np.int64)
         group = np.append(_groups(anchor), len(anchor))
         filled = np.concatenate([[0], np.cumsum(counts + size)])[group]
         g = 0
@@ -227,7 +238,7 @@ def _sort_and_compare(size: int, most: int = 2_000_000):
             out = []
             for i, repeat in zip(range(a, b), found):
                 edge = np.flatnonzero(np.diff(np.concatenate([[0], repeat.view(np.int8), [0]])))
-                out += [(int(ids[i]), int(start[i]) + x, y - x) for x, y in zip(edge[::2].tolist(), edge[1::2].tolist())]
+                out += [(int(ids[i]), start + x, y - x) for x, y in zip(edge[::2].tolist(), edge[1::2].tolist()) for start in places[i].tolist()]
             if out:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32()))], names=["id", "start", "run"])
             g = stop

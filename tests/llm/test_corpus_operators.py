@@ -83,6 +83,22 @@ def test_repeated_strings(docs, texts, nothing):
     assert suffix_dedup.remove_repeated_strings(nothing).count() == 0
 
 
+def test_strings_that_one_document_repeats(spark):
+    """Every occurrence goes, whichever shard holds the earlier document."""
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    texts = {}
+    for i in range(0, 60, 3):
+        line = prose(130)
+        texts |= {i: prose(40) + line + prose(30), i + 1: line + prose(60) + line + prose(5) + line, i + 2: prose(9) + line[20:110] + prose(70) + line[20:110]}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["row"]["doc_id"]: r for r in suffix_dedup.remove_repeated_strings(frame, shard_text_bytes=2000).collect()}
+    seen = set()
+    for i, text in sorted(texts.items()):
+        gone = covered(list(text.encode()), 50, seen)
+        assert bytes(got[i]["kept"]).decode() == "".join(c for c, g in zip(text, gone) if not g), i
+
+
 def test_suffix_array():
     rng = np.random.default_rng(2)
     for _ in range(500):
