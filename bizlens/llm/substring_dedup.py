@@ -79,7 +79,7 @@ def _locate(size: int):
         for batch in batches:
             rows = batch.filter(batch.column("body").is_valid())
             for part in text_slices(rows, "body"):
-                hit = [i not in copies and next(automaton.iter(f" {' '.join(_words(t))} "), None) is not None
+                hit = [i not in copies and next(automaton.iter(f" {_single_blanks(t)} "), None) is not None
                        for i, t in zip(part.column("id").to_pylist(), part.column("body").to_pylist())]
                 part = part.filter(pa.array(hit, pa.bool_()))
                 if not part.num_rows:
@@ -105,8 +105,9 @@ def _locate(size: int):
 WINDOW = np.dtype([("hash", "<u8"), ("check", "<u8"), ("id", "<i8"), ("start", "<i8")])
 
 
-def _words(text: str) -> list[str]:
-    return text.translate(_BLANKS).split(" ")
+def _single_blanks(text: str) -> str:
+    """The words joined as in a phrase, whatever white space the text has between them."""
+    return " ".join(filter(None, text.translate(_BLANKS).split(" ")))
 
 
 _BLANKS = {c: " " for c in range(9, 14)}

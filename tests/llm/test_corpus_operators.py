@@ -72,6 +72,15 @@ def test_repeated_passages(docs, texts, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_passages_with_other_white_space(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdeé") for _ in range(5)) for _ in range(60)]
+    gaps = [" ", "  ", "\n\n", "\r\n", "\n    ", " \t"]
+    frame = spark.createDataFrame([(i, gap + gap.join(words) + gap + f"end{i}") for i, gap in enumerate(gaps)], "doc_id long, text string")
+    got = {r["row"]["doc_id"]: (r["n_words"], r["n_removed"], bytes(r["kept"]).decode()) for r in substring_dedup.remove_repeated_passages(frame).collect()}
+    assert got == {0: (61, 0, " ".join([*words, "end0"]))} | {i: (61, 60, f"end{i}") for i in range(1, len(gaps))}
+
+
 def test_repeated_strings(docs, texts, nothing):
     got = {r["row"]["doc_id"]: r for r in suffix_dedup.remove_repeated_strings(docs).collect()}
     seen = set()
