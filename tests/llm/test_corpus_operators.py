@@ -239,6 +239,16 @@ def test_mixing(docs, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_topics_come_from_the_whole_table(spark):
+    """Subjects that only the end of an ordered table has get topics of their own."""
+    rng = random.Random(6)
+    subjects = [["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(40)] for _ in range(3)]
+    of = lambda i: 0 if i < 2400 else 1 + i % 2
+    frame = spark.createDataFrame([(i, " ".join(rng.choices(subjects[of(i)], k=30)), "en", "s") for i in range(3600)], "doc_id long, text string, lang string, source string")
+    found = {(of(r["row"]["doc_id"]), r["topic"]) for r in mixing.mix(frame.coalesce(1), volume=0.9).collect()}
+    assert all(len({s for s, t in found if t == topic}) == 1 for _, topic in found)
+
+
 def test_classifiers_learn_and_handle_odd_rows(spark, docs, nothing):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 6)))
