@@ -129,27 +129,36 @@ def rake(cells: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray]
     return chance
 
 
-def _tempered(total: dict, exponent: float) -> dict:
-    size = {k: (v or 0) ** exponent for k, v in total.items()}
-    return {k: v / (sum(size.values()) or 1) for k, v in size.items()}
-
-
-def _name(column: str, named: list) -> Column:
-    """The value as text when it is named, else null: all others and null form one class."""
-    text = F.col(column).cast("string")
-    return F.when(text.isin(named), text) if named else F.lit(None).cast("string")
-
-
-def mix(docs: DataFrame, targets: dict[str, dict] | None = None, exponent: float = 0.7, volume: float = 0.6, least_share: float = 0.001, topics: int = 8,
+def shares(names: list, tokens: np.ndarray, targets: dict | None, exponent: float) -> np.ndarray:
+    """The share to draw of every value of a margin, given its tokens.
+
+    Without targets these are the token shares raised to ``exponent``.  Values that ``targets``
+    does not list divide what the targets leave of one in that proportion.  If nothing is left,
+    they keep their tempered share and the targets divide the rest."""
+    own = tokens ** exponent
+    own /= own.sum()
+    if not targets:
+        return own
+    free = np.array([n not in targets for n in names])
+    share, rest = np.array([targets.get(n, 0) for n in names], float), own[free].sum()
+    left = 1 - sum(targets.values())
+    if left < 1e-9:
+        left = rest
+        share *= (1 - rest) / max(share.sum(), 1e-300)
+    share[free] = own[free] * (left / max(rest, 1e-300))
+    return share
+
+
+def mix(docs: DataFrame, targets: dict[str, dict] | None = None, exponent: float = 0.7, volume: float = 0.6, topics: int = 8,
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
         seed: int = 1) -> DataFrame:
     """A sample of ``docs`` whose tokens meet the target shares, as ``row`` (all columns),
     ``topic``, ``n_tokens`` (words between white space) and ``probability``.
 
-    ``volume`` is the share of all tokens to draw.  ``targets`` maps "source", "lang" or "topic" to shares by value; a margin without targets gets
-    its own token shares raised to ``exponent``, which lifts small classes.  Values with less than
-    ``least_share`` of all tokens, and null, count as one class, so that the table of cells stays
-    small on any corpus.  Topics come from clustering all texts.  Whether a
+    ``volume`` is the share of all tokens to draw.  ``targets`` maps "source", "lang" or "topic"
+    to shares by value, null included; a margin without targets gets its own token shares raised
+    to ``exponent``, which lifts small classes.  Every value counts on its own, however rare, and
+    so does null; ``shares`` tells what values without a target get.  Topics come from clustering all texts.  Whether a
     document is drawn depends on its id alone, so rows that repeat an id are drawn together, and
     so are rows with a null id of one cell.  Null and empty texts have no tokens and stay with
     their cell's probability; a cell without any tokens is kept whole."""
@@ -169,27 +178,19 @@ def mix(docs: DataFrame, targets: dict[str, dict] | None = None, exponent: float
 
     counted = staging.keep(labelled(hashed).groupBy("row.source", "row.lang", "topic").agg(F.sum("n_tokens").alias("tokens")), "cells")
     staging.drop("words")
-    floor = (counted.agg(F.sum("tokens")).first()[0] or 0) * least_share
-    named = {m: [r[0] for r in counted.where(F.col(m).isNotNull()).groupBy(m).agg(F.sum("tokens").alias("t")).where(F.col("t") > floor).collect()] for m in MARGINS}
-    cells = counted.groupBy(*(_name(m, named[m]).alias(m) for m in MARGINS)).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").collect()
-    if cells:
-        tokens, values, shares = np.array([c["tokens"] for c in cells], float), [], []
+    cells = counted.where("tokens > 0").orderBy(*MARGINS).toArrow()
+    chance = np.zeros(0)
+    if cells.num_rows:
+        tokens, values, wanted = cells["tokens"].to_numpy().astype(float), [], []
         for m in MARGINS:
-            total = {}
-            for c in cells:
-                total[c[m]] = total.get(c[m], 0) + c["tokens"]
-            wanted = (targets or {}).get(m) or _tempered(total, exponent)
-            keys = list(total)
-            values.append(np.array([keys.index(c[m]) for c in cells]))
-            shares.append(np.array([wanted.get(k, 0) for k in keys], float))
-        chance = rake(tokens, values, shares, volume)
-    else:
-        chance = []
-    schema = "cell_source string, cell_lang string, cell_topic string, probability double"
-    table = docs.sparkSession.createDataFrame([(c["source"], c["lang"], c["topic"], float(p)) for c, p in zip(cells, chance)], schema)
+            coded = cells[m].combine_chunks().dictionary_encode(null_encoding="encode")
+            values.append(coded.indices.to_numpy())
+            wanted.append(shares(coded.dictionary.to_pylist(), np.bincount(values[-1], tokens), (targets or {}).get(m), exponent))
+        chance = rake(tokens, values, wanted, volume)
+    table = docs.sparkSession.createDataFrame(pa.table({f"cell_{m}": cells[m] for m in MARGINS} | {"probability": pa.array(chance, pa.float64())}))
     rows = labelled(hash_words(docs, [F.col("*")], text_col, seed))
     names = {"source": f"row.{source_col}", "lang": f"row.{lang_col}", "topic": "topic"}
-    match = [_name(names[m], named[m]).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
+    match = [F.col(names[m]).cast("string").eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
     drawn = rows.join(F.broadcast(table), match[0] & match[1] & match[2], "left") \
         .select("row", "topic", "n_tokens", F.coalesce("probability", F.lit(1.0)).alias("probability"))
     place = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)

@@ -249,6 +249,18 @@ def test_topics_come_from_the_whole_table(spark):
     assert all(len({s for s, t in found if t == topic}) == 1 for _, topic in found)
 
 
+def test_rare_and_null_sources_are_mixed_on_their_own(spark):
+    rows = [(i, f"word{i % 9} " * 20, None if i % 100 == 0 else "en", "rare" if i < 4 else None if i < 40 else f"small{i % 3}" if i < 49 else "big") for i in range(8000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    chances = lambda **k: {r[0]: r[1] for r in mixing.mix(frame, topics=1, **k).where("row.lang = 'en'").groupBy("row.source").agg(F.max("probability")).collect()}
+    lifted = chances(volume=0.3, targets={"source": {"rare": 0.01, "big": 0.99}})
+    assert lifted["rare"] > 0.99 and lifted[None] > 0.3
+    tempered = chances(volume=0.05, exponent=0.5)
+    assert tempered[None] > 2 * tempered["big"]
+    assert np.allclose(mixing.shares(["a", None, "b"], np.array([90.0, 9, 1]), {"b": 0.4}, 1), [0.6 * 90 / 99, 0.6 * 9 / 99, 0.4])
+    assert np.allclose(mixing.shares(["a", None, "b"], np.array([90.0, 9, 1]), {"a": 1, "b": 1}, 1), [0.455, 0.09, 0.455])
+
+
 def test_classifiers_learn_and_handle_odd_rows(spark, docs, nothing):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 6)))
