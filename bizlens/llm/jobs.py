@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import cap_filters, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, suffix_dedup, token_files, toxicity
+from bizlens.llm import (cap_filters, importance_resampling, mixing, packing, quality_classifier, quality_rules, simhash, source_divergence, substring_dedup,
+                         suffix_dedup, token_files, toxicity, warc)
 from bizlens.llm.labelled import labelled_sample
 from bizlens.llm.staging import Staging
 from bizlens.sources.tables import table
@@ -96,3 +97,22 @@ def strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeated_strings(docs).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    found = importance_resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=10, seed=2024)
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives and list what the archives hold."""
+    path = Staging(spark, "page-archives").path("archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path, payloads=False).where("problem is null").select(
+        warc.page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_id("refers_to").alias("refers_to"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.divergence(table(spark, data_dir, "documents"), least_docs=3, top=200)
