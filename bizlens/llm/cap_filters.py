@@ -59,7 +59,10 @@ class CapFilters:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    """Vectors of length one.  Scaling by a power of two first keeps squares of very small and very
+    large components within range, and changes no digit of the others."""
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _matrix(column, size: int) -> np.ndarray:

@@ -59,10 +59,13 @@ class Packer:
         if rest := tokens % self.capacity:
             self.waiting[rest].append((doc, tokens - rest, rest))
 
-    def fill(self, last: bool) -> Iterator[list]:
-        """Full sequences from the waiting pieces.  At the ``last`` call everything is placed: a
-        gap is filled by cutting a piece, and the final sequence is cut at powers of two, which
-        need no padding."""
+    def waiting_tokens(self) -> int:
+        return sum(n * len(pieces) for n, pieces in self.waiting.items())
+
+    def fill(self, last: bool, cut: bool = False) -> Iterator[list]:
+        """Full sequences from the waiting pieces, until one has a gap.  With ``cut``, gaps are
+        filled by cutting a piece.  The ``last`` call does so too and places everything: the final
+        sequence is cut at powers of two, which need no padding."""
         counts = {n: len(pieces) for n, pieces in self.waiting.items() if pieces}
         while counts:
             longest = max(counts)
@@ -71,7 +74,7 @@ class Packer:
             counts[longest] += 1
             chosen[longest] = chosen.get(longest, 0) + 1
             gap = self.capacity - sum(n * c for n, c in chosen.items())
-            if gap and not last:
+            if gap and not last and not (cut and sum(counts.values()) > sum(chosen.values())):
                 return
             times = 1 if gap else min(counts[n] // c for n, c in chosen.items())
             for _ in range(times):
@@ -144,6 +147,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
                 yield from rows(iter(full))
                 if held >= held_tokens:
                     yield from rows(packer.fill(last=False))
+                    if packer.waiting_tokens() > held_tokens // 2:  # lengths that never add up to a sequence
+                        yield from rows(packer.fill(last=False, cut=True))
                     waiting = {piece[0] for pieces in packer.waiting.values() for piece in pieces}
                     ids, tokens = {d: ids[d] for d in waiting}, {d: tokens[d] for d in waiting}
                     held = sum(map(len, tokens.values())) // 2  # half: a few long leftovers must not force a flush each time

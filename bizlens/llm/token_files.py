@@ -155,7 +155,8 @@ def read_token_files(spark: SparkSession, path: str, wanted: list[int] | None =
                     yield _batch(rows)
 
     # One row per file, so this running total stays tiny beside the documents.
-    order = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")  # as text, file 100000 would come before file 99999
+    order = Window.orderBy(number, "path").rowsBetween(Window.unboundedPreceding, -1)
     before = files.mapInArrow(totals, "path string, tokens long").select("path", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("before"))
     if files.select("path").count() <= BROADCAST_FILES:  # else the join moves the ids as well
         before = F.broadcast(before)

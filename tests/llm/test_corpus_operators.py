@@ -175,6 +175,33 @@ def test_best_fill():
     assert packing.best_fill({7: 1}, 6) == {}
 
 
+@pytest.mark.parametrize("length", [3000, 4095, 2500])
+def test_lengths_that_never_fill_a_sequence(length):
+    packer = packing.Packer(4096)
+    assert [list(packer.add(doc, length)) for doc in range(300)] == [[]] * 300
+    full = list(packer.fill(last=False, cut=True))
+    assert packer.waiting_tokens() < 4096 + length and all(sum(n for _, _, n in pieces) == 4096 for pieces in full)
+    placed = sorted(piece for pieces in [*full, *packer.fill(last=True)] for piece in pieces)
+    assert [sum(n for d, _, n in placed if d == doc) for doc in range(300)] == [length] * 300
+    assert all(start == sum(n for d, s, n in placed if d == doc and s < start) for doc, start, _ in placed)
+
+
+def test_token_files_are_read_in_the_order_of_their_numbers(spark, tokenizer, tmp_path):
+    for number, doc in ((99_999, 1), (100_000, 2)):
+        rows = spark.createDataFrame([(doc, "tea " * doc)], "doc_id long, text string")
+        token_files.write_token_files(rows, str(tmp_path / "one" / str(doc)), tokenizer, 1)
+        part = next((tmp_path / "one" / str(doc)).glob("part-*"))
+        (tmp_path / "all").mkdir(exist_ok=True)
+        (tmp_path / "all" / part.name.replace("part-00000", f"part-{number}")).write_bytes(part.read_bytes())
+    assert [(r["id"], r["start"]) for r in token_files.read_token_files(spark, str(tmp_path / "all")).orderBy("id").collect()] == [(1, 0), (2, 2)]
+
+
+def test_vectors_of_extreme_size(spark):
+    rows = [(i, [x * size for x in vector], "a") for i, (vector, size) in enumerate((v, s) for v in ([3.0, 4.0, 0.5], [4.0, -3.0, 1.0]) for s in (1.0, 1e-200, 1e200, 1e-300))]
+    found = cap_filters.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert {r["id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (3, i // 4 * 4) for i in range(8)}
+
+
 def test_token_files_round_trip(spark, docs, texts, nothing, tokenizer):
     from tokenizers import Tokenizer
 
