@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,9 @@ from bizlens.functions.text import squish
 from bizlens.operators import mapping as mp
 from bizlens.operators import sheets as sh
 from bizlens.operators.sheets import SHEET, join_on_sheet
+from bizlens.session import landed
 from bizlens.sources import tables as tb
+from bizlens.sources.spreadsheets import parse_uploads, received_files
 
 # Expected type of each canonical field decides how its text is parsed.
 FIELD_KIND = {
@@ -40,8 +41,15 @@ class SheetRun:
         self.spark, self.data_dir, self.persist = spark, data_dir, persist
         self.supported_only = supported_only
 
+    @classmethod
+    def over(cls, rows: DataFrame, aliases: DataFrame) -> SheetRun:
+        """A run over any raw rows instead of a data folder's."""
+        run = cls(rows.sparkSession, "", persist=True)
+        run.rows, run.aliases = rows, aliases
+        return run
+
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        return landed(df, "sheets") if self.persist else df
 
     @cached_property
     def uploads(self) -> DataFrame:
@@ -97,6 +105,11 @@ def _run(spark, data_dir, **kw) -> SheetRun:
     return spark if isinstance(spark, SheetRun) else SheetRun(spark, data_dir, **kw)
 
 
+def spreadsheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows of all received files, with an error row for each file or sheet that cannot be read."""
+    return parse_uploads(received_files(tb.table(spark, data_dir, "inbox_files")))
+
+
 # --- per-row and per-cell reports ---------------------------------------------------------
 
 def sheet_row_counts(spark, data_dir=None):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  AQE coalesces small shuffles and splits skewed
 # partitions (one upload can hold a third of all ledger lines); timestamps carry no
@@ -64,3 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder for job-owned intermediate tables."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def landed(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder below the shared checkpoint folder and read back.
+
+    A job that uses a result many times so neither computes nor plans it again, and a lost
+    executor costs a re-read."""
+    path = scratch_path(df.sparkSession, job, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,18 +3,21 @@
 import io
 import zipfile
 
-from bizlens.sources.spreadsheets import decode, find_separator, read_uploads
+from bizlens.sources.spreadsheets import csv_rows, cut_text, decode, find_separator, parse_uploads, read_uploads, workbook_rows
 
 SHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook(rows: str) -> bytes:
+def workbook(rows: str, shared: str = "<si><t>Tea</t></si>", other: str | None = None) -> bytes:
+    """A workbook with the sheet May, and with the sheet June before it if ``other`` is given."""
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{SHEET}" xmlns:r="{RELS}"><sheets><sheet name="May" r:id="a"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="a" Target="worksheets/one.xml"/></Relationships>')
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{SHEET}"><si><t>Tea</t></si></sst>')
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{SHEET}" xmlns:r="{RELS}"><sheets>{'<sheet name="June" r:id="b"/>' if other else ""}<sheet name="May" r:id="a"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="a" Target="worksheets/one.xml"/><Relationship Id="b" Target="/xl/worksheets/two.xml"/></Relationships>')
+        if other:
+            z.writestr("xl/worksheets/two.xml", other)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{SHEET}">{shared}</sst>')
         z.writestr("xl/worksheets/one.xml", f'<worksheet xmlns="{SHEET}"><sheetData>{rows}</sheetData></worksheet>')
     return out.getvalue()
 
@@ -49,3 +52,34 @@ def test_encoding_and_separator():
     assert decode("café".encode("cp1252"), None) == decode("café".encode(), "no such encoding") == "café"
     assert decode(b"\xef\xbb\xbfdate", "utf-8") == "date"
     assert find_separator("a\tb\n1,5\t2\n") == "\t" and find_separator("only one column\nx\n") == ","
+
+
+def test_cells_of_every_kind():
+    shared = "<si><r><t>Te</t></r><r><t>a</t></r><rPh><t>reading aid</t></rPh></si><si><t/></si>"
+    cells = ['t="s"><v>0</v>', 't="s"><v>1</v>', 't="s"><v>99</v>', 't="b"><v>1</v>', 't="e"><v>#N/A</v>', 't="str"><f>A1</f><v>x</v>', '><f>1+1</f><v>2</v>', 't="inlineStr"><is><t>in</t></is>', '>']
+    rows = "<row>" + "".join(f"<c {c}</c>" for c in cells) + '</row><row r="7"/>'
+    assert list(workbook_rows(workbook(rows, shared))) == [("May", 1, ["Tea", None, None, "TRUE", None, "x", "2", "in", None], None), ("May", 7, [], None)]
+
+
+def test_damaged_sheets_do_not_stop_the_others():
+    """The damage is made for the test."""
+    rows = '<row><c t="s"><v>0</v></c></row>'
+    found = list(workbook_rows(workbook(rows, other=f'<worksheet xmlns="{SHEET}"><sheetData>{rows * 3}<row><c>')))
+    assert [r[:3] for r in found] == [("June", None, None), ("May", 1, ["Tea"])] and found[0][3].startswith("ExpatError")
+    whole = workbook(rows, other=f'<worksheet xmlns="{SHEET}"><sheetData>{rows}</sheetData></worksheet>')
+    at = whole.index(b"</sheetData>", whole.index(b"xl/worksheets/two.xml"))
+    assert [r[0] for r in workbook_rows(whole[:at] + b"?" + whole[at + 1:]) if r[3]] == ["June"]
+
+
+def test_large_files_are_cut_at_row_ends(spark):
+    """One piece or fifty give the same rows, with line breaks, quotes and separators in quoted cells."""
+    cells = ['plain', '"two\nlines"', '"a ""quoted"" word\r\n"', '5" pipe', '"x;y"', '', '"open"end"\n"']
+    text = "".join(";".join(cells[(i * k) % len(cells)] for k in (1, 2, 3)) + ("\r\n" if i % 3 else "\n") for i in range(400)) + 'last;"\n\nunclosed'
+    whole = list(csv_rows(text, ";"))
+    for size in (1, 17, 200, len(text) // 50, len(text)):
+        pieces = list(cut_text(text, ";", size))
+        assert "".join(piece for _, piece in pieces) == text
+        assert [row for line, piece in pieces for row in csv_rows(piece, ";", line)] == whole
+    files = spark.createDataFrame([(1, text.encode(), "csv", None, None), (2, b"a,b\n", "csv", None, None)], "upload_id long, content binary, file_format string, delimiter string, encoding string")
+    one, fifty = (sorted(map(tuple, parse_uploads(files, size).collect()), key=str) for size in (1 << 20, len(text) // 50))
+    assert one == fifty and len(one) == len(whole) + 1
