@@ -2,38 +2,28 @@
 and finding of the run.
 
 Jobs that feed many branches from the same cleaned ledger (the findings pipeline, the
-report datasets) set ``persist=True`` so the de-duplicating shuffle runs once; the
-cached blocks are recomputed from lineage if an executor is lost.
+report datasets) set ``persist=True`` so the de-duplicating shuffle runs once and the clean
+ledger is written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bizlens.operators.ledger import (clean_purchases, clean_sales, clean_stock, restrict_to_vertical,
                                       upload_verticals)
+from bizlens.session import landed
 from bizlens.sources import tables as tb
 
 
 class Ledgers:
     def __init__(self, spark: SparkSession, data_dir: str, persist: bool = False):
         self.spark, self.data_dir, self.persist = spark, data_dir, persist
-        self._held: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if self.persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._held.append(df)
-        return df
-
-    def release(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
+        return landed(df, "ledgers") if self.persist else df
 
     @cached_property
     def uploads(self) -> DataFrame:
@@ -73,9 +63,3 @@ class Ledgers:
     @cached_property
     def purchases_v(self) -> DataFrame:
         return self.purchases.join(self.verticals.select("upload_id", "vertical"), "upload_id")
-
-    def vertical_of(self, df: DataFrame) -> DataFrame:
-        return df.join(self.verticals.select("upload_id", "vertical"), "upload_id", "left")
-
-    def upload_file_names(self) -> DataFrame:
-        return self.uploads.select("upload_id", "business_id", F.col("file_name"))

@@ -19,6 +19,7 @@ from bizlens.operators import stock as st
 from bizlens.operators import timeseries as ts
 from bizlens.operators.ledger import restrict_to_vertical
 from bizlens.plans.context import Ledgers
+from bizlens.session import landed
 
 
 # --- inputs ---------------------------------------------------------------------------
@@ -418,6 +419,8 @@ def all_findings(spark, data_dir=None) -> DataFrame:
         out = out.unionByName(p.withColumn("rank", rank_one))
     vertical = L.verticals.select("upload_id", "vertical")
     described = fd.describe(out.join(vertical, "upload_id", "left"))
+    if L.persist:  # the last rule reads what the others found
+        described = landed(described, "findings")
     shares = fd.concentration_findings(sh.concentration_risk(L.sales), described).withColumn("rank", rank_one)
     return described.unionByName(fd.describe(shares.join(vertical, "upload_id", "left")))
 

@@ -19,7 +19,7 @@ from bizlens.functions.text import squish
 from bizlens.operators import mapping as mp
 from bizlens.operators import sheets as sh
 from bizlens.operators.sheets import SHEET, join_on_sheet
-from bizlens.session import landed
+from bizlens.session import landed, spread
 from bizlens.sources import tables as tb
 from bizlens.sources.spreadsheets import parse_uploads, received_files
 
@@ -57,7 +57,7 @@ class SheetRun:
 
     @cached_property
     def rows(self) -> DataFrame:
-        r = tb.sheet_rows(self.spark, self.data_dir)
+        r = spread(tb.sheet_rows(self.spark, self.data_dir))
         if self.supported_only:
             fmt = F.lower(F.regexp_replace("file_format", r"^\s+|\s+$", ""))
             ok = self.uploads.where(fmt.isin(sh.SUPPORTED_FORMATS)).select("upload_id")
