@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.money import rnd
 from bizlens.operators.quality import numeric_values
+from bizlens.operators.quantiles import with_quantiles
 
 KEY = "upload_id"
 
@@ -33,9 +34,10 @@ def iqr_outliers(lines: DataFrame, exact: bool = True, accuracy: int = 10000,
     ``exact=False`` estimates the quartiles from a sketch of bounded size: their rank is off by
     less than one hundredth of n, and for short columns not at all."""
     v = numeric_values(lines, extra=("line_id",))
-    found = (F.percentile("value", [0.25, 0.75]).alias("q") if exact
-             else F.percentile_approx("value", [i / GRID for i in range(1, GRID)], accuracy).alias("grid"))
-    b = v.groupBy(KEY, "column_name").agg(found, F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_n)
+    n = F.count(F.lit(1)).alias("n")
+    b = (with_quantiles(v, [KEY, "column_name"], [0.25, 0.75], n) if exact
+         else v.groupBy(KEY, "column_name").agg(F.percentile_approx("value", [i / GRID for i in range(1, GRID)], accuracy).alias("grid"), n))
+    b = b.where(F.col("n") >= min_n)
     if not exact:
         b = b.withColumn("q", F.array(_from_grid(0.25), _from_grid(0.75)))
     iqr = F.col("q")[1] - F.col("q")[0]

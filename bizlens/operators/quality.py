@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.money import dsum, rnd
 from bizlens.operators.ledger import SALES_NUMERIC_COLUMNS, SALES_TEXT_COLUMNS
+from bizlens.operators.quantiles import with_quantiles
 
 KEY = "upload_id"
 
@@ -96,15 +97,15 @@ def numeric_values(lines: DataFrame, columns=SALES_NUMERIC_COLUMNS, extra=()) ->
 def describe_numeric(lines: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:
     """count, sum, mean, median, min, max, sample std (0 at n = 1), q25, q75 per column."""
     v = numeric_values(lines)
-    if exact:
-        q = F.percentile("value", [0.25, 0.5, 0.75])
-    else:
-        q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    g = v.groupBy(KEY, "column_name").agg(
+    others = (
         F.count(F.lit(1)).alias("count"), dsum("value").alias("sum"),
         F.avg(F.col("value").cast("decimal(30,6)")).alias("mean"),
-        q.alias("q"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.stddev_samp("value").alias("std"))
+        F.min("value").alias("min"), F.max("value").alias("max"), F.stddev_samp("value").alias("std"))
+    quartiles = [0.25, 0.5, 0.75]
+    if exact:
+        g = with_quantiles(v, [KEY, "column_name"], quartiles, *others)
+    else:
+        g = v.groupBy(KEY, "column_name").agg(*others, F.percentile_approx("value", quartiles, accuracy).alias("q"))
     return g.select(KEY, "column_name", "count", rnd("sum").alias("sum"), rnd("mean").alias("mean"),
                     rnd(F.col("q")[1]).alias("median"), rnd("min").alias("min"), rnd("max").alias("max"),
                     rnd(F.coalesce(F.col("std"), F.lit(0.0))).alias("std"),
