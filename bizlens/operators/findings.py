@@ -27,7 +27,7 @@ RULES = {
     "mom_change": ("trend", 12), "surge": ("anomaly", 13), "drop": ("anomaly", 14),
     "low_stock": ("inventory", 15), "excess_stock": ("inventory", 16), "inventory_summary": ("inventory", 17),
     "supplier_concentration": ("supplier", 18), "revenue_summary": ("sales", 0), "peak_weekday": ("sales", 19),
-    "concentration_anomaly": ("product", 20),
+    "concentration_anomaly": ("product", 20), "product_concentration": ("product", 18), "skipped": ("quality", 21),
 }
 
 
@@ -180,6 +180,8 @@ def describe(findings: DataFrame) -> DataFrame:
         .when(r == "excess_stock", F.concat(F.lit("Excess stock: "), s))
         .when(r == "inventory_summary", F.lit("No items below reorder level"))
         .when(r == "supplier_concentration", _fmt("Top 3 suppliers take %.1f%% of purchase spend", v))
+        .when(r == "product_concentration", _fmt("Top 3 products take %.1f%% of purchase spend", v))
+        .when(r == "skipped", _fmt("Not analysed: %s", s))
         .when(r == "revenue_summary", _fmt("Total revenue %,.2f", v))
         .when(r == "peak_weekday", F.concat(F.lit("Busiest day: "), s))
         .when(r == "concentration_anomaly", _fmt("Revenue depends on %s (%.1f%%)", s, v))
@@ -198,7 +200,8 @@ def describe(findings: DataFrame) -> DataFrame:
         .when(r == "low_stock", _fmt("%s has %.2f units left, at or below its reorder level.", s, v))
         .when(r == "excess_stock", _fmt("%s holds %.2f units, more than three times the average.", s, v))
         .when(r == "inventory_summary", _fmt("Total stock on hand is %.2f units.", v))
-        .when(r == "supplier_concentration", _fmt("%s take %.1f%% of purchase spend.", s, v))
+        .when(r.isin("supplier_concentration", "product_concentration"), _fmt("%s take %.1f%% of purchase spend.", s, v))
+        .when(r == "skipped", _fmt("Sheets of this kind (%s) lack the columns that an analysis needs.", s))
         .when(r == "revenue_summary", _fmt("Sales in this file total %,.2f.", v))
         .when(r == "peak_weekday", _fmt("%s is the strongest day with %,.2f in sales.", s, v))
     )

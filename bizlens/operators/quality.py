@@ -94,9 +94,9 @@ def numeric_values(lines: DataFrame, columns=SALES_NUMERIC_COLUMNS, extra=()) ->
     return long.where(F.col("value").isNotNull())
 
 
-def describe_numeric(lines: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:
+def describe_numeric(lines: DataFrame, exact: bool = True, accuracy: int = 100000, columns=SALES_NUMERIC_COLUMNS) -> DataFrame:
     """count, sum, mean, median, min, max, sample std (0 at n = 1), q25, q75 per column."""
-    v = numeric_values(lines)
+    v = numeric_values(lines, columns)
     others = (
         F.count(F.lit(1)).alias("count"), dsum("value").alias("sum"),
         F.avg(F.col("value").cast("decimal(30,6)")).alias("mean"),

@@ -405,14 +405,14 @@ def info_findings(spark, data_dir=None):
     return fd.info_findings(vertical_sales_kpis(spark, data_dir), peak_weekday(spark, data_dir))
 
 
-def all_findings(spark, data_dir=None) -> DataFrame:
-    """Every rule's findings with the upload's vertical, described.  The cleaned
-    ledgers are built once and shared by all rules."""
+def all_findings(spark, data_dir=None, *others: DataFrame) -> DataFrame:
+    """Every rule's findings, and ``others`` of the same columns, with the upload's vertical,
+    described.  The cleaned ledgers are built once and shared by all rules."""
     L = spark if isinstance(spark, Ledgers) else Ledgers(spark, data_dir, persist=True)
     rank_one = F.lit(None).cast("int")
     parts = [
         margin_findings(L), product_findings(L), customer_findings(L), trend_findings(L),
-        purchase_findings(L), info_findings(L),
+        purchase_findings(L), info_findings(L), *others,
     ]
     out = stock_findings(L)
     for p in parts:
