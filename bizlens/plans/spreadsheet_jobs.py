@@ -199,7 +199,8 @@ def spreadsheet_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     by_product = fd.purchase_findings(sh.purchase_shares(reports.purchases.join(nameless, KEY).withColumn("supplier", F.col("product")))).withColumn("rule", F.lit("product_concentration"))
     for part in ("sales", "purchases", "stock"):
         setattr(reports, part, getattr(reports, part).join(useful.select(KEY), KEY, "left_semi"))
-    described = lj.all_findings(reports, None, skipped, by_product)
+    unsold = useful.where(~F.array_contains("fields", "revenue")).select(KEY, F.lit("revenue_summary").alias("rule"))  # no revenue is not a revenue of 0
+    described = lj.all_findings(reports, None, skipped, by_product).join(unsold, [KEY, "rule"], "left_anti")
     ordered = fd.findings_by_severity(fd.merge_findings(described, reports.uploads))
     return ordered.select("business_id", F.col("position").cast("int").alias("rank"), f"{KEY}.{KEY}", f"{KEY}.sheet", "rule", "severity", "subject", "value", "title", "explanation", "action")
 
