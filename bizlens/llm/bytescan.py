@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = {}
@@ -27,6 +28,13 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Ite
         start = stop
 
 
+def row_texts(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
+    """Slices as above of a batch whose ``row`` holds whole rows, with the text at position
+    ``text_at`` of the row as ``body``.  Spark so sends each text to Python once."""
+    body = pc.struct_field(batch.column("row"), indices=[text_at]).cast(pa.string())
+    yield from text_slices(batch.append_column("body", body), "body")
+
+
 def buffer_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the n + 1 offsets between them; null counts as empty."""
     if column.null_count:

@@ -69,6 +69,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, limit: int = 1_500_000) -> PieceEncoder:
     """The encoder of this Python worker; its cache serves all tasks that the worker runs."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, limit)

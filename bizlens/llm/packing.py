@@ -110,13 +110,14 @@ def _powers_of_two(pieces: list) -> Iterator[list]:
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-         capacity: int = 4096, held_tokens: int = 4_000_000) -> DataFrame:
+         capacity: int = 4096, held_tokens: int = 4_000_000, cached_pieces: int = 1_500_000) -> DataFrame:
     """Pieces of all documents with their place in a sequence of at most ``capacity`` ids.
 
     ``tokenizer`` is the path of a vocabulary file that every executor can read.  ``ids`` are
     the piece's token ids, little-endian unsigned 32-bit.  A null or empty text is the end id
     alone; null and repeated ids are kept as they are.  A task holds about ``held_tokens`` ids
-    at a time and carries over what does not fill a sequence."""
+    at a time and carries over what does not fill a sequence.  A Python worker remembers the ids
+    of ``cached_pieces`` pieces of text, about 200 bytes each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, ids, tokens = Packer(capacity), {}, {}
         number, held, sequence = 0, 0, TaskContext.get().partitionId() << 40
@@ -140,7 +141,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
             for part in text_slices(batch, "body"):
                 full = []
                 for key, text in zip(part.column("id").to_pylist(), part.column("body").to_pylist()):
-                    ids[number], tokens[number] = key, encoder(tokenizer).encode(text, end_id)
+                    ids[number], tokens[number] = key, encoder(tokenizer, cached_pieces).encode(text, end_id)
                     full += packer.add(number, len(tokens[number]))
                     held += len(tokens[number])
                     number += 1

@@ -35,3 +35,10 @@ class Staging:
             self._written.remove(name)
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session pass rows to Python a few megabytes at a time.  Spark's usual batches count
+    rows, however long their texts, and their buffers stay allocated for later stages."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.llm.bytescan import SliceHash, buffer_of, text_slices, word_bounds
+from bizlens.llm.bytescan import SliceHash, buffer_of, row_texts, text_slices, word_bounds
 from bizlens.llm.staging import Staging
 
 PHRASE, OTHER_BASE = 6, 0xC2B2AE3D27D4EB4F
@@ -149,12 +149,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(windows[order][repeat], settled=True).select(["id", "start", "run"])
 
 
-def _cut(size: int):
+def _cut(size: int, text_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "body"):
+            for part in row_texts(batch, text_at):
                 counts, removed, kept = [], [], []
-                for body, copy, spans in zip(part.column("body").to_pylist(), part.column("copy").to_pylist(), part.column("spans").to_pylist()):
+                for body, copy, spans in zip(part.column("body").cast(pa.binary()).to_pylist(), part.column("copy").to_pylist(), part.column("spans").to_pylist()):
                     words = (body or b"").split()
                     drop = np.zeros(len(words) + 1, np.int64)
                     if copy and len(words) >= size:
@@ -204,8 +204,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .groupBy("id").agg(F.collect_list(F.struct("start", "run")).alias("spans"))
     marks = spans.join(copies.withColumn("copy", F.lit(True)), "id", "full")
     whole = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-    body = F.col("row")[text_col].cast("binary").alias("body")  # taken after the join, which then moves each text once
     cut = T.StructType([whole.schema["row"], *(T.StructField(n, k) for n, k in
                                               (("n_words", T.LongType()), ("n_removed", T.LongType()), ("kept", T.BinaryType())))])
-    return whole.join(marks, "id", "left").select("row", body, F.coalesce("copy", F.lit(False)).alias("copy"), "spans") \
-        .mapInArrow(_cut(size), cut)
+    return whole.join(marks, "id", "left").select("row", F.coalesce("copy", F.lit(False)).alias("copy"), "spans") \
+        .mapInArrow(_cut(size, [c.lower() for c in docs.columns].index(text_col.lower())), cut)

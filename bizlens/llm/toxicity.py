@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.llm.bytescan import SliceHash, buffer_of, lower, text_slices
+from bizlens.llm.bytescan import SliceHash, buffer_of, lower, row_texts, text_slices
 from bizlens.llm.labelled import fit_logistic, prior_shift
 
 ORDER, SHARED_ORDER = 6, 3
@@ -135,8 +135,8 @@ def score_rows(docs: DataFrame, model: ToxicityModel, text_col: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "body"):
+            for part in row_texts(batch, text_at):
                 yield pa.record_batch([part.column("row"), pa.array(shared.value.score(*buffer_of(part.column("body"))))], names=["row", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("body"))
+    rows, text_at = docs.select(F.struct("*").alias("row")), [c.lower() for c in docs.columns].index(text_col.lower())
     return rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))
