@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import jobs, mixing, packing, simhash, substring_dedup, toxicity
-from bizlens.llm.staging import Staging
+from bizlens.llm.staging import Staging, small_batches
 from bizlens.sources.tables import table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half.  Null and empty texts stay."""
+    small_batches(spark)
     scores = toxicity.score_rows(docs, jobs.toxicity_model(docs, table(spark, data_dir, "labels")))
     return scores.where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each SimHash group: the one with the smallest id.  Rows without an id stay."""
+    small_batches(spark)
     found = simhash.near_duplicates(docs, shingle=3, max_bits=3)
     copies = found.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
     return docs.join(copies, "doc_id", "left_anti")
@@ -29,6 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the fifty-word passages that an earlier one holds.  Texts that lose
     nothing keep their white space; a text that loses every word is dropped."""
+    small_batches(spark)
     cut = substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.char_length(text).cast("long"))}
@@ -37,12 +40,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample with tempered shares of sources, languages and topics."""
+    small_batches(spark)
     return mixing.mix(docs).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of 4,096-id training sequences with their token ids."""
-    return packing.pack(docs, jobs.tokenizer_file(), end_id=2).withColumnRenamed("id", "doc_id")
+    small_batches(spark)
+    return packing.pack(docs, jobs.tokenizer_file(), end_id=2, cached_pieces=200_000).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
