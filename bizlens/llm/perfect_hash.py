@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 
 from bizlens.llm.bytescan import mix
 
-KEYS_PER_BUCKET = 4
+KEYS_PER_BUCKET = 2
+#: Pilots that all buckets of a size try together.
+ROUNDS = 20
 
 
 def _slots(hashes: np.ndarray, pilots: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -28,19 +30,31 @@ def build(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pilots, owner = np.zeros(size // KEYS_PER_BUCKET + 1, np.uint32), np.full(size, -1, np.int64)
     bucket = (hashes % np.uint64(len(pilots))).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if size else []
-    for keys in sorted(groups, key=len, reverse=True):
-        start, tries = 0, 16
-        while True:
-            pilot = np.arange(start, start + tries)
-            places = _slots(hashes[keys][None, :], pilot[:, None], size)
-            sorted_places = np.sort(places, axis=1)
-            fits = (owner[places] < 0).all(axis=1) & (np.diff(sorted_places, axis=1) > 0).all(axis=1)
-            if fits.any():
-                chosen = int(fits.argmax())
-                pilots[bucket[keys[0]]], owner[places[chosen]] = pilot[chosen], keys
+    bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)) if size else np.zeros(1, np.int64)
+    for length in sorted(set(np.diff(bounds).tolist()), reverse=True):
+        groups = order[bounds[:-1][np.diff(bounds) == length][:, None] + np.arange(length)]  # one row of keys per bucket
+        for pilot in range(ROUNDS):  # all buckets try the same pilot at once; of those that meet in a slot, the first one stays
+            places = _slots(hashes[groups], np.array([pilot]), size)
+            claim = np.full(size, -1, np.int64)
+            claim[places[::-1]] = np.arange(len(groups))[::-1, None]
+            inside = np.sort(places, axis=1)
+            fits = (owner[places] < 0).all(axis=1) & (claim[places] == np.arange(len(groups))[:, None]).all(axis=1) & (np.diff(inside, axis=1) > 0).all(axis=1)
+            pilots[bucket[groups[fits, 0]]] = pilot
+            owner[places[fits]] = groups[fits]
+            groups = groups[~fits]
+            if not len(groups):
                 break
-            start, tries = start + tries, min(tries * 2, 4096)
+        for keys in groups:  # what is left needs a longer search
+            start, tries = ROUNDS, 256
+            while True:
+                pilot = np.arange(start, start + tries)
+                places = _slots(hashes[keys][None, :], pilot[:, None], size)
+                fits = (owner[places] < 0).all(axis=1) & (np.diff(np.sort(places, axis=1), axis=1) > 0).all(axis=1)
+                if fits.any():
+                    chosen = int(fits.argmax())
+                    pilots[bucket[keys[0]]], owner[places[chosen]] = pilot[chosen], keys
+                    break
+                start, tries = start + tries, min(tries * 2, 8192)
     return pilots, np.concatenate([first[owner], twins]).astype(np.int64)
 
 

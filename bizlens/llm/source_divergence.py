@@ -70,7 +70,8 @@ def hashed_shards(terms: DataFrame, shard_terms: int) -> DataFrame:
         return pa.table({"lang": [key[0].as_py()], "shard": pa.array([key[1].as_py()], pa.int32()), "shards": table["shards"][:1], "pilots": [pilots.tobytes()],
                          "keys": pa.array([keys.to_pylist()], pa.list_(pa.string())), "hashed": pa.array([len(np.unique(hashes))], pa.int32())})
 
-    return dealt.groupBy("lang", "shard").applyInArrow(run, "lang string, shard int, shards int, pilots binary, keys array<string>, hashed int")
+    # Without this, the join's exchange would leave all shards of a language in one task.
+    return dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(run, "lang string, shard int, shards int, pilots binary, keys array<string>, hashed int")
 
 
 def slot_counts(texts: DataFrame, shards: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, text_col: s
     totals = staging.keep(totals, "totals")
     # The result has a row for every pair of a language's sources, so a list of them is small beside it.
     groups = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups"))
-    compared = counts.groupBy("lang", "shard").cogroup(shards.select("lang", "shard", "keys").join(groups, "lang").join(kept, "lang").groupBy("lang", "shard")) \
+    compared = counts.groupBy("lang", "shard").cogroup(shards.select("lang", "shard", "keys").join(groups, "lang").join(kept, "lang").repartition("lang", "shard").groupBy("lang", "shard")) \
         .applyInArrow(_compare(top), "lang string, source string, part string, item string, value long")
     compared = staging.keep(compared, "compared")
 
