@@ -41,7 +41,7 @@ def alias_index(field_aliases: DataFrame) -> DataFrame:
     return ranked.where("rn = 1").drop("rn").join(first, "alias")
 
 
-def _alias_rows(field_aliases: DataFrame) -> list[tuple[str, int]]:
+def alias_rows(field_aliases: DataFrame) -> list[tuple[str, int]]:
     """The registry as a small driver-side list, refusing an unexpectedly large one."""
     n = field_aliases.count()
     if n > MAX_ALIASES:
@@ -96,7 +96,7 @@ def fuzzy_scores(names: DataFrame, field_aliases: DataFrame) -> DataFrame:
     """(normalised, alias, field, expected_type, score) for distinct names without an
     exact alias; every name gets its best alias, filtered by the caller."""
     idx = alias_index(field_aliases)
-    scorer = similarity_scorer(_alias_rows(field_aliases))
+    scorer = similarity_scorer(alias_rows(field_aliases))
     todo = (names.select("normalised").where(F.col("normalised") != "").distinct()
             .join(F.broadcast(idx.select(F.col("alias").alias("normalised"))), "normalised", "left_anti"))
     best = todo.select("normalised", scorer(F.col("normalised")).alias("m")).select("normalised", "m.*")

@@ -70,7 +70,8 @@ class SheetRun:
 
     @cached_property
     def detected(self) -> DataFrame:
-        return self._keep(sh.header_row_detect(self.rows))
+        words = sh.header_words([alias for alias, _ in mp.alias_rows(self.aliases)])
+        return self._keep(sh.header_row_detect(self.rows, words))
 
     @cached_property
     def names(self) -> DataFrame:
