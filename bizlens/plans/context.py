@@ -37,9 +37,13 @@ class Ledgers:
     def raw_purchases(self) -> DataFrame:
         return tb.purchase_lines(self.spark, self.data_dir)
 
+    @cached_property
+    def businesses(self) -> DataFrame:
+        return tb.businesses(self.spark, self.data_dir)
+
     @cached_property
     def verticals(self) -> DataFrame:
-        return upload_verticals(self.uploads, tb.businesses(self.spark, self.data_dir))
+        return upload_verticals(self.uploads, self.businesses)
 
     @cached_property
     def sales(self) -> DataFrame:

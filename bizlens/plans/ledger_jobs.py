@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators import anomalies as an
+from bizlens.operators import businesses as bs
 from bizlens.operators import findings as fd
+from bizlens.operators import forecast as fc
 from bizlens.operators import kpis as kp
 from bizlens.operators import profit as pf
 from bizlens.operators import quality as qa
 from bizlens.operators import shares as sh
 from bizlens.operators import stock as st
 from bizlens.operators import timeseries as ts
-from bizlens.operators.ledger import restrict_to_vertical
+from bizlens.operators.ledger import normalise_columns, restrict_to_vertical
 from bizlens.plans.context import Ledgers
 from bizlens.session import landed
 
@@ -297,6 +299,33 @@ def inventory_turnover(spark, data_dir=None):
                     turnover.cast("double").alias("inventory_turnover"))
 
 
+# --- whole businesses and forecasts -----------------------------------------------------
+
+def customer_accounts(spark, data_dir=None):
+    L = _L(spark, data_dir)
+    return bs.customer_accounts(bs.of_businesses(L.sales, L.uploads))
+
+
+def bought_together(spark, data_dir=None):
+    """Repeated lines change no basket, so the ledger is read as it is."""
+    L = _L(spark, data_dir)
+    return bs.bought_together(bs.of_businesses(normalise_columns(L.raw_sales, ("product",)), L.uploads))
+
+
+def stock_cover(spark, data_dir=None):
+    L = _L(spark, data_dir)
+    return bs.stock_cover(bs.of_businesses(L.sales, L.uploads), bs.of_businesses(L.stock, L.uploads))
+
+
+def peer_benchmark(spark, data_dir=None):
+    L = _L(spark, data_dir)
+    return bs.peer_benchmark(bs.peer_metrics(bs.of_businesses(L.sales, L.uploads)), L.businesses)
+
+
+def revenue_forecast(spark, data_dir=None):
+    return fc.revenue_forecast(sales(spark, data_dir))
+
+
 # --- quality --------------------------------------------------------------------------
 
 def duplicate_line_counts(spark, data_dir=None):

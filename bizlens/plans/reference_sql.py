@@ -325,7 +325,65 @@ SELECT upload_id, metric, value FROM (UNPIVOT w ON total_revenue, avg_transactio
   total_units, unique_invoices, unique_customers, unique_products, gross_margin INTO NAME metric VALUE value)
 WHERE value IS NOT NULL"""
 
+_OF_BUSINESS = f"""{_SALES},
+sold AS (SELECT u.business_id, s.* FROM sales s JOIN uploads u USING (upload_id) WHERE u.business_id IS NOT NULL)"""
+
+CUSTOMER_ACCOUNTS_SQL = f"""WITH {_OF_BUSINESS},
+spelt AS (SELECT business_id, customer, lower(customer) AS account, count(*) AS n FROM sold WHERE customer IS NOT NULL GROUP BY ALL),
+usual AS (SELECT *, row_number() OVER (PARTITION BY business_id, account ORDER BY n DESC, customer) AS place FROM spelt),
+totals AS (SELECT business_id, lower(customer) AS account, count(DISTINCT customer) AS spellings, count(*) AS lines,
+                  {_r2('sum(CAST(revenue AS DECIMAL(30,6)))')} AS revenue,
+                  CAST(min(sold_at) AS DATE) AS first_sale, CAST(max(sold_at) AS DATE) AS last_sale
+           FROM sold WHERE customer IS NOT NULL GROUP BY ALL)
+SELECT business_id, customer, spellings, lines, revenue, first_sale, last_sale
+FROM totals JOIN usual USING (business_id, account) WHERE place = 1"""
+
+BOUGHT_TOGETHER_SQL = f"""WITH {_OF_BUSINESS},
+items AS (SELECT DISTINCT business_id, upload_id, invoice_id, lower(product) AS product FROM sold
+          WHERE invoice_id IS NOT NULL AND product IS NOT NULL),
+held AS (SELECT business_id, product, count(*) AS n FROM items GROUP BY ALL),
+b AS (SELECT business_id, count(DISTINCT (upload_id, invoice_id)) AS baskets FROM items GROUP BY ALL),
+pairs AS (SELECT x.business_id, x.product AS product_a, y.product AS product_b, count(*) AS together
+          FROM items x JOIN items y ON x.upload_id = y.upload_id AND x.invoice_id = y.invoice_id AND x.product < y.product GROUP BY ALL)
+SELECT p.business_id, product_a, product_b, together, ha.n AS baskets_a, hb.n AS baskets_b, baskets,
+       CAST(together AS DOUBLE) * baskets / (CAST(ha.n AS DOUBLE) * hb.n) AS lift
+FROM pairs p JOIN b USING (business_id)
+JOIN held ha ON ha.business_id = p.business_id AND ha.product = product_a
+JOIN held hb ON hb.business_id = p.business_id AND hb.product = product_b"""
+
+STOCK_COVER_SQL = f"""WITH {_OF_BUSINESS}, {_STOCK},
+counted AS (SELECT business_id, lower(product) AS product, stock_level AS stock,
+                   row_number() OVER (PARTITION BY business_id, lower(product) ORDER BY counted_at DESC, count_id DESC) AS place
+            FROM stock JOIN uploads USING (upload_id)
+            WHERE business_id IS NOT NULL AND product IS NOT NULL AND stock_level IS NOT NULL),
+last AS (SELECT business_id, CAST(max(sold_at) AS DATE) AS day FROM sold GROUP BY ALL),
+recent AS (SELECT business_id, lower(product) AS product, sum(CAST(quantity AS DECIMAL(30,6))) AS units
+           FROM sold JOIN last USING (business_id) WHERE CAST(sold_at AS DATE) BETWEEN day - 89 AND day GROUP BY ALL)
+SELECT business_id, product, stock, coalesce(CAST(units AS DOUBLE), 0) AS units,
+       CASE WHEN units > 0 THEN CAST(round(CAST(stock AS DECIMAL(30,6)) * 90 / units, 1) AS DOUBLE) END AS cover_days
+FROM counted LEFT JOIN recent USING (business_id, product) WHERE place = 1"""
+
+PEER_BENCHMARK_SQL = f"""WITH {_OF_BUSINESS},
+margin AS (SELECT business_id, sum(CAST(revenue AS DECIMAL(30,6))) AS rev, sum(CAST(cost AS DECIMAL(30,6))) AS cst,
+                  count(*) AS n, count_if(cost > revenue) AS losses
+           FROM sold WHERE revenue IS NOT NULL AND cost IS NOT NULL GROUP BY ALL),
+product AS (SELECT business_id, product, sum(CAST(revenue AS DECIMAL(30,6))) AS total
+            FROM sold WHERE product IS NOT NULL AND revenue IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY total DESC, product) AS place FROM product),
+top3 AS (SELECT business_id, sum(total) FILTER (place <= 3) AS top, sum(total) AS grand FROM ranked GROUP BY ALL HAVING count(*) >= 3),
+metrics AS (
+  SELECT business_id, 'gross_margin_pct' AS metric, CAST(round((rev - cst) * 100 / rev, 1) AS DOUBLE) AS value FROM margin WHERE rev > 0
+  UNION ALL SELECT business_id, 'loss_line_pct', CAST(round(losses * 100 / n, 1) AS DOUBLE) FROM margin
+  UNION ALL SELECT business_id, 'top3_pct', {_pct('top', 'grand')} FROM top3)
+SELECT business_id, vertical, metric, value, count(*) OVER peer AS peers, median(value) OVER peer AS median,
+       CAST(round((rank() OVER (PARTITION BY vertical, metric ORDER BY value) - 1) * 100 / nullif(count(*) OVER peer - 1, 0), 1) AS DOUBLE) AS standing
+FROM metrics JOIN businesses USING (business_id) WINDOW peer AS (PARTITION BY vertical, metric)"""
+
 REFERENCE_SQL = {
+    "customer_accounts": CUSTOMER_ACCOUNTS_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+    "stock_cover": STOCK_COVER_SQL,
+    "peer_benchmark": PEER_BENCHMARK_SQL,
     "daily_totals": DAILY_TOTALS_SQL,
     "weekly_totals": WEEKLY_TOTALS_SQL,
     "monthly_totals": MONTHLY_TOTALS_SQL,
