@@ -7,8 +7,8 @@ smaller id.  Four steps find these windows without comparing documents pairwise:
    phrases.  A phrase that two different texts sampled marks a recurring passage.
 2. Documents are dealt into shards of bounded size.  Each shard gets the recurring phrases of
    its own documents, compiles them into an Aho-Corasick automaton and streams its documents
-   through it.  Only texts with an occurrence go on.
-3. Windows around recurring phrases meet by their hash.  A shard has already settled repeats
+   through it, which locates every occurrence.
+3. Windows that sampled a located phrase meet by their hash.  A shard has already settled repeats
    among its own documents, so even a passage of every document brings one row per shard.
 4. The windows found are cut out of the documents.
 
@@ -74,22 +74,22 @@ def _locate(size: int):
         for phrase in phrases:
             automaton.add_word(f" {phrase.decode()} ")
         automaton.make_automaton()
-        marks = np.array([_phrase_hash(p) for p in phrases], np.uint64)
         found = []
         for batch in batches:
             rows = batch.filter(batch.column("body").is_valid())
             for part in text_slices(rows, "body"):
-                hit = [i not in copies and next(automaton.iter(f" {_single_blanks(t)} "), None) is not None
-                       for i, t in zip(part.column("id").to_pylist(), part.column("body").to_pylist())]
-                part = part.filter(pa.array(hit, pa.bool_()))
+                places = [[] if i in copies else _places(automaton, t) for i, t in zip(part.column("id").to_pylist(), part.column("body").to_pylist())]
+                part = part.filter(pa.array([len(p) > 0 for p in places], pa.bool_()))
                 if not part.num_rows:
                     continue
                 data, offsets = buffer_of(part.column("body"))
                 starts, ends, first = word_bounds(data, offsets)
                 words = SliceHash(data).between(starts, ends)
+                located = np.zeros(len(words), bool)
+                for begin, place in zip(first, filter(len, places)):
+                    located[begin + place] = True
                 start, phrase_at = window_phrases(words, first, size)
-                near = np.isin(SliceHash(words).grams(PHRASE)[phrase_at], marks)
-                start = start[near]
+                start = start[located[phrase_at]]
                 text = np.searchsorted(first, start, side="right") - 1
                 found.append(np.rec.fromarrays([
                     SliceHash(words).between(start, start + size), SliceHash(words, OTHER_BASE).between(start, start + size) >> np.uint64(32),
@@ -105,18 +105,15 @@ def _locate(size: int):
 WINDOW = np.dtype([("hash", "<u8"), ("check", "<u8"), ("id", "<i8"), ("start", "<i8")])
 
 
-def _single_blanks(text: str) -> str:
-    """The words joined as in a phrase, whatever white space the text has between them."""
-    return " ".join(filter(None, text.translate(_BLANKS).split(" ")))
-
-
 _BLANKS = {c: " " for c in range(9, 14)}
 
 
-def _phrase_hash(phrase: bytes) -> np.uint64:
-    data = np.frombuffer(phrase, np.uint8)
-    starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
-    return SliceHash(SliceHash(data).between(starts, ends)).grams(PHRASE)[0]
+def _places(automaton: ahocorasick.Automaton, text: str) -> np.ndarray:
+    """The numbers of the words at which recurring phrases start.  Words are joined as in a
+    phrase, whatever white space the text has between them."""
+    words = list(filter(None, text.translate(_BLANKS).split(" ")))
+    begins = [end - length + 1 for end, length in automaton.iter(f" {' '.join(words)} ")]
+    return np.searchsorted(np.cumsum([0, *(len(w) + 1 for w in words)]), begins) if begins else np.zeros(0, np.int64)
 
 
 def repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
