@@ -18,6 +18,7 @@ from bizlens.llm.bytescan import SliceHash, buffer_of, lower, text_slices, word_
 from bizlens.llm.staging import Staging
 
 TOPIC_BITS = 10
+SMALL_TABLE = 32 << 20  # bytes up to which a table is sent to every task
 MARGINS = ("source", "lang", "topic")
 
 
@@ -191,7 +192,7 @@ def mix(docs: DataFrame, targets: dict[str, dict] | None = None, exponent: float
     rows = labelled(hash_words(docs, [F.col("*")], text_col, seed))
     names = {"source": f"row.{source_col}", "lang": f"row.{lang_col}", "topic": "topic"}
     match = [F.col(names[m]).cast("string").eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
-    drawn = rows.join(F.broadcast(table), match[0] & match[1] & match[2], "left") \
+    drawn = rows.join(F.broadcast(table) if cells.nbytes < SMALL_TABLE else table, match[0] & match[1] & match[2], "left") \
         .select("row", "topic", "n_tokens", F.coalesce("probability", F.lit(1.0)).alias("probability"))
     place = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return drawn.where(place < F.col("probability"))
