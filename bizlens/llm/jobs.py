@@ -64,9 +64,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> toxicity.ToxicityModel:
-    """Class models from at most about ``per_class`` labelled documents of each class, shared
-    counts from all of ``docs``."""
-    return toxicity.train(*labelled_sample(docs, labels, "toxic", _fold("doc_id", 5) != 0, per_class), toxicity.shared_counts(docs))
+    """Class models from at most about ``per_class`` labelled documents of each class, which
+    back off to the n-grams of all ``docs``."""
+    return toxicity.train(*labelled_sample(docs, labels, "toxic", _fold("doc_id", 5) != 0, per_class), toxicity.continuations(docs))
 
 
 def _scored(scores: DataFrame, held_out: Column) -> DataFrame:

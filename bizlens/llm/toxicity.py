@@ -1,10 +1,11 @@
 """Toxicity by class-conditional Kneser-Ney language models over characters.
 
 One model is learnt from toxic and one from ordinary documents.  Both predict a character from
-the five before it with absolute discounting, and both back off to the same counts over the
-whole corpus, so expressions that one class hardly saw tell little.  As Kneser-Ney smoothing
-counts contexts instead of occurrences, an n-gram counts once per document: a phrase that one
-text repeats has no more weight than one used once.
+the five before it with absolute discounting, and back off one character at a time.  Below
+``SHARED`` + 1 characters both use the same n-grams of the whole corpus, so expressions that one
+class hardly saw tell little.  Shorter n-grams count by how many different characters they
+follow; the longest count once per document, so a phrase that one text repeats has no more
+weight than one used once.
 
 A document is judged by its log-likelihood ratio per character, over the whole text and over
 the passage where it is highest, because a long text can be toxic in one sentence."""
@@ -20,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.llm.bytescan import SliceHash, buffer_of, lower, row_texts, text_slices
+from bizlens.llm.bytescan import buffer_of, lower, mix, row_texts, text_slices
 from bizlens.llm.labelled import fit_logistic, prior_shift
+from bizlens.llm.staging import Staging
 
-ORDER, SHARED_ORDER = 6, 3
-GRAM_BITS, CONTEXT_BITS, SHARED_BITS = 21, 20, 16
+ORDER, SHARED = 6, 3
+TABLE_BITS = 21
 DISCOUNT = 0.75
+HELD_GRAMS = 1 << 20  # n-grams that a task gathers before it passes them on
 PASSAGES = (12, 48)
 
 
@@ -35,48 +38,110 @@ def _letters(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 128) | ((data >= 97) & (data <= 122)), data, np.uint8(32))
 
 
-def _high(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def shared_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """In how many documents of the corpus each hashed short n-gram occurs.  The table has a
-    fixed size; tasks count on their own and Spark adds the counts up."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SHARED_BITS, np.int64)
-        for batch in batches:
-            for part in text_slices(batch, "body"):
-                data, offsets = buffer_of(part.column("body"))
-                grams = _high(SliceHash(_letters(data)).grams(SHARED_ORDER), SHARED_BITS)
-                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(grams)]
-                inside = np.arange(len(grams)) + SHARED_ORDER <= offsets[1:][owner]
-                once = np.unique((owner[inside] << SHARED_BITS) | grams[inside])
-                total += np.bincount(once & ((1 << SHARED_BITS) - 1), minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(found), pa.array(total[found])], names=["gram", "docs"])
-
-    rows = docs.select(F.col(text_col).cast("string").alias("body")).mapInArrow(run, "gram long, docs long") \
-        .groupBy("gram").agg(F.sum("docs").alias("docs")).toArrow()
-    counts = np.zeros(1 << SHARED_BITS)
-    counts[rows["gram"].to_numpy()] = rows["docs"].to_numpy()
-    return counts
+def _packed(letters: np.ndarray, n: int) -> np.ndarray:
+    """Every run of ``n`` bytes as one number, the last byte lowest."""
+    out = np.zeros(max(len(letters) - n + 1, 0), np.int64)
+    for i in range(n):
+        out = (out << 8) | letters[i:i + len(out)]
+    return out
+
+
+def _different_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        for part in text_slices(batch, "body"):
+            data, offsets = buffer_of(part.column("body"))
+            grams = _packed(_letters(data), SHARED + 1)
+            whole = np.ones(len(grams), bool)
+            for i in range(1, SHARED + 1):  # runs that reach into the next text
+                at = offsets - i
+                whole[at[(at >= 0) & (at < len(grams))]] = False
+            held.append(np.unique(grams[whole]))
+            size += len(held[-1])
+            if size > HELD_GRAMS:
+                held = [np.unique(np.concatenate(held))]
+                size = len(held[0])
+                if size > HELD_GRAMS // 2:
+                    yield pa.record_batch([pa.array(held[0])], names=["gram"])
+                    held, size = [], 0
+    if held:
+        yield pa.record_batch([pa.array(np.unique(np.concatenate(held)))], names=["gram"])
+
+
+def continuations(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(size, gram, before)``: how many different characters stand before each n-gram of up to
+    ``SHARED`` characters anywhere in the corpus.  The table grows with the corpus and stays in
+    the shared folder."""
+    grams = docs.select(F.col(text_col).cast("string").alias("body")).mapInArrow(_different_grams, "gram long").distinct()
+    shorter = F.explode(F.array(*(F.struct(F.lit(n).alias("size"), F.col("gram").bitwiseAND((1 << 8 * n) - 1).alias("gram"),
+                                           F.shiftright("gram", 8 * n).bitwiseAND(255).alias("char")) for n in range(1, SHARED + 1))))
+    counted = grams.select(shorter.alias("g")).select("g.*").groupBy("size", "gram").agg(F.count_distinct("char").alias("before"))
+    return Staging(docs.sparkSession, "toxicity").keep(counted, "continuations")
+
+
+def shared_chances(followed: DataFrame, grams: np.ndarray) -> np.ndarray:
+    """The Kneser-Ney probability of the last character of each packed run of ``SHARED``,
+    given those before it.  Runs that the corpus lacks get the chance of their shorter end.  Of
+    ``followed``, from ``continuations``, only what ``grams`` need is fetched."""
+    chance = np.full(len(grams), 1 / 256)
+    if not len(grams):
+        return chance
+    ends = {n: np.unique(grams & ((1 << 8 * n) - 1)) for n in range(1, SHARED + 1)}
+    wanted = followed.sparkSession.createDataFrame(pa.table({
+        "size": pa.array(np.concatenate([np.full(len(e), n, np.int32) for n, e in ends.items()])), "gram": pa.array(np.concatenate(list(ends.values())))}))
+    context = F.shiftright("gram", 8).alias("context")
+    contexts = followed.groupBy("size", context).agg(F.sum("before").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    found = wanted.select("*", context).join(followed, ["size", "gram"], "left").join(contexts, ["size", "context"], "left").fillna(0) \
+        .select("size", "gram", "before", "total", "kinds").orderBy("size", "gram").toArrow()
+    size, gram, before, total, kinds = (found[c].to_numpy() for c in found.column_names)
+    for n in ends:
+        rows = slice(*np.searchsorted(size, [n, n + 1]))
+        at = rows.start + np.searchsorted(gram[rows], grams & ((1 << 8 * n) - 1))
+        known = np.maximum(before[at] - DISCOUNT, 0) + DISCOUNT * kinds[at] * chance
+        chance = np.where(total[at] > 0, known / np.maximum(total[at], 1), chance)
+    return chance
+
+
+class Lookup:
+    """Values of packed n-grams in a table of bounded size.  Of n-grams that share a slot the last
+    one stays; the check keeps others from reading its value."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = bits = min(TABLE_BITS, len(keys).bit_length() + 3)
+        self.values, self.checks = np.full(1 << bits, np.nan, np.float32), np.zeros(1 << bits, np.uint32)
+        slot, check = self._place(keys)
+        self.values[slot], self.checks[slot] = values, check
+
+    def _place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spread = mix(keys.astype(np.uint64))
+        return (spread >> np.uint64(64 - self.bits)).astype(np.int64), spread.astype(np.uint32)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each n-gram; not a number for those without one."""
+        slot, check = self._place(keys)
+        return np.where(self.checks[slot] == check, self.values[slot], np.float32(np.nan))
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios (toxic against ordinary) of seen n-grams, of contexts for unseen
-    ones, and the calibration from ratios to a probability."""
-    grams: np.ndarray
-    contexts: np.ndarray
+    """Log-likelihood ratios (toxic against ordinary) of seen n-grams by length, what the
+    contexts of unseen ones add, and the calibration from ratios to a probability."""
+    grams: dict[int, Lookup]
+    contexts: dict[int, Lookup]
     weights: np.ndarray
 
     def ratios(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per text: the ratio per character of the whole text and of its most toxic passages."""
         out = np.zeros((len(offsets) - 1, 1 + len(PASSAGES)))
-        hashed = SliceHash(_letters(data))
-        value = self.grams[_high(hashed.grams(ORDER), GRAM_BITS)]
-        unseen = np.flatnonzero(np.isnan(value))
-        value[unseen] = self.contexts[_high(hashed.grams(ORDER - 1)[unseen], CONTEXT_BITS)]
+        grams = _packed(_letters(data), ORDER)
+        value, open_ = np.zeros(len(grams)), np.arange(len(grams))
+        for n in range(ORDER, SHARED, -1):
+            ends = grams[open_] & ((1 << 8 * n) - 1)
+            found = self.grams[n].get(ends)
+            unseen = np.isnan(found)
+            value[open_] += np.where(unseen, 0, found)
+            open_ = open_[unseen]
+            value[open_] += np.nan_to_num(self.contexts[n].get(ends[unseen] >> 8))
         total = np.concatenate([[0.0], np.cumsum(value, dtype=np.float64)])
         for i, (start, stop) in enumerate(zip(offsets[:-1].tolist(), (offsets[1:] - ORDER + 1).tolist())):
             if stop <= start:
@@ -92,32 +157,32 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.ratios(data, offsets) @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def train(sample: pa.Table, counts: dict[int, int], shared: np.ndarray) -> ToxicityModel:
+def train(sample: pa.Table, counts: dict[int, int], followed: DataFrame) -> ToxicityModel:
     """Fit both models to four fifths of ``sample(body, label)`` and the calibration to the
-    rest.  ``counts`` are the classes' sizes among all labelled rows, ``shared`` comes from
-    ``shared_counts``.  With one class or none, every score is that class's share."""
+    rest.  ``counts`` are the classes' sizes among all labelled rows, ``followed`` comes from
+    ``continuations`` of a corpus that holds the sample.  With one class or none, every score is that class's share."""
     label = sample["label"].to_numpy()
     texts = [np.frombuffer(body.encode(), np.uint8) for body in sample["body"].to_pylist()]
-    size, contexts = 1 << GRAM_BITS, 1 << CONTEXT_BITS
-    seen, context_of, shared_of = np.zeros((2, size), np.float32), np.zeros(size, np.int32), np.zeros(size, np.int32)
-    total, kinds = np.zeros((2, contexts), np.float32), np.zeros((2, contexts), np.float32)
+    learnt = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
     for i, text in enumerate(texts):
-        if i % 5 == 4 or len(text) < ORDER:
-            continue
-        hashed = SliceHash(_letters(text))
-        gram, at = np.unique(_high(hashed.grams(ORDER), GRAM_BITS), return_index=True)
-        context_of[gram] = context = _high(hashed.grams(ORDER - 1), CONTEXT_BITS)[at]
-        shared_of[gram] = _high(hashed.grams(SHARED_ORDER), SHARED_BITS)[at + ORDER - SHARED_ORDER]
-        np.add.at(kinds[label[i]], context[seen[label[i]][gram] == 0], 1)
-        np.add.at(total[label[i]], context, 1)
-        seen[label[i]][gram] += 1
-    backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1).clip(1e-3)
-    grams = np.flatnonzero(seen.sum(axis=0))
-    low = (shared[shared_of[grams]] + 1) / (shared.sum() + len(shared)) * 64  # about 64 characters follow a context
-    chance = [np.maximum(seen[c][grams] - DISCOUNT, 0) / np.maximum(total[c][context_of[grams]], 1) + backoff[c][context_of[grams]] * np.minimum(low, 1) for c in (0, 1)]
-    table = np.full(size, np.nan, np.float32)
-    table[grams] = np.log(chance[1] / chance[0])
-    model = ToxicityModel(table, np.log(backoff[1] / backoff[0]).astype(np.float32), np.zeros(2 + len(PASSAGES)))
+        if i % 5 < 4:
+            learnt[label[i]].append(np.unique(_packed(_letters(text), ORDER)))
+    grams = {ORDER: np.unique(np.concatenate([g for c in learnt for g in c]))}
+    seen = {ORDER: np.array([np.bincount(np.searchsorted(grams[ORDER], np.concatenate(c)), minlength=len(grams[ORDER])) for c in learnt])}
+    ends = {}
+    for n in range(ORDER, SHARED + 1, -1):
+        grams[n - 1], ends[n] = np.unique(grams[n] & ((1 << 8 * (n - 1)) - 1), return_inverse=True)
+        seen[n - 1] = np.array([np.bincount(ends[n], s > 0, len(grams[n - 1])) for s in seen[n]])
+    low = np.tile(shared_chances(followed, grams[SHARED + 1] & ((1 << 8 * SHARED) - 1)), (2, 1))
+    model = ToxicityModel({}, {}, np.zeros(2 + len(PASSAGES)))
+    for n in range(SHARED + 1, ORDER + 1):
+        contexts, context = np.unique(grams[n] >> 8, return_inverse=True)
+        total, kinds = (np.array([np.bincount(context, w, len(contexts)) for w in of]) for of in (seen[n], seen[n] > 0))
+        backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+        low = np.maximum(seen[n] - DISCOUNT, 0) / np.maximum(total, 1)[:, context] + backoff[:, context] * (low if n == SHARED + 1 else low[:, ends[n]])
+        common = np.argsort(seen[n].sum(axis=0), kind="stable")
+        model.grams[n] = Lookup(grams[n][common], np.log(low[1] / low[0])[common])
+        model.contexts[n] = Lookup(contexts, np.log(backoff[1] / backoff[0]))
     held = [i for i in range(4, len(texts), 5)]
     if len(np.unique(label[held])) < 2:
         model.weights[-1] = np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))

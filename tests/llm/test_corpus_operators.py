@@ -297,7 +297,7 @@ def test_classifiers_learn_and_handle_odd_rows(spark, docs, nothing):
     fresh = spark.createDataFrame([(i, body(i)) for i in range(60)], "doc_id long, text string")
     model = quality_classifier.train(sample, counts, steps=2000)
     assert np.mean([(r["score"] >= 0.5) == r["id"] % 2 for r in quality_classifier.classify(fresh, model).collect()]) > 0.9
-    shared = toxicity.shared_counts(fresh)
+    shared = toxicity.continuations(fresh)
     toxic = toxicity.train(sample, counts, shared)
     assert np.mean([(r["score"] >= 0.5) == r["row"]["doc_id"] % 2 for r in toxicity.score_rows(fresh, toxic).collect()]) > 0.9
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_rows(docs, toxic).collect())
@@ -312,7 +312,7 @@ def test_labelled_sample(spark, docs, nothing):
     empty, counts = labelled.labelled_sample(docs, labels, "toxic", F.lit(False), per_class=5)
     assert empty.num_rows == 0 and not counts
     assert 0 < quality_classifier.train(empty, counts).score(np.zeros(0, np.uint8), np.array([0, 0]))[0] < 1
-    assert toxicity.train(empty, counts, toxicity.shared_counts(nothing)).score(np.zeros(0, np.uint8), np.array([0, 0])).shape == (1,)
+    assert toxicity.train(empty, counts, toxicity.continuations(nothing)).score(np.zeros(0, np.uint8), np.array([0, 0])).shape == (1,)
 
 
 def test_pipeline_keeps_the_document_columns(spark, docs):
