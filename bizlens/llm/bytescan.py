@@ -105,7 +105,8 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def sums_between(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Sum of values[start:stop] for every pair; an empty or reversed range gives 0."""
+    """Sum of values[start:stop] for every pair; an empty or reversed range gives 0, also when it
+    lies behind the last value."""
     total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-    stop = np.maximum(start, np.minimum(stop, len(values)))
-    return total[stop] - total[np.minimum(start, len(values))]
+    start = np.minimum(start, len(values))
+    return total[np.maximum(start, np.minimum(stop, len(values)))] - total[start]

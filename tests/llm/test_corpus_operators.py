@@ -305,6 +305,15 @@ def test_classifiers_learn_and_handle_odd_rows(spark, docs, nothing):
     assert toxicity.score_rows(nothing, toxic).count() == 0
 
 
+def test_quality_scores_do_not_depend_on_the_texts_around(spark):
+    model = quality_classifier.SubwordModel(np.linspace(-1, 1, 1 << quality_classifier.BUCKET_BITS), 0.1)
+    texts = ["some longer text", "", "a", "ab", "abc", "", "x", None]
+    found = {r["id"]: r["score"] for r in quality_classifier.classify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), model).collect()}
+    for i, text in enumerate(texts):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        assert found[i] == pytest.approx(model.score(data, np.array([0, len(data)]))[0])
+
+
 def test_labelled_sample(spark, docs, nothing):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
     sample, counts = labelled.labelled_sample(docs, labels, "toxic", F.col("doc_id") < 20, per_class=100)
