@@ -44,8 +44,8 @@ def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales ledger and return the resulting daily revenue table."""
     folder, pattern, progress = _feed(spark, data_dir, "txn_lines")
     state = _state(spark, "daily_revenue_stream", data_dir)
-    out = os.path.join(state, f"changes-{progress}")
-    dr.run_daily_revenue_stream(spark, folder, pattern, out, os.path.join(state, f"checkpoint-{progress}"))
+    out = os.path.join(state, f"days-{progress}")
+    dr.run_daily_revenue_stream(spark, folder, pattern, out, os.path.join(state, f"progress-{progress}"))
     return dr.daily_revenue_table(spark, out)
 
 

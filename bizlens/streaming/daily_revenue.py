@@ -5,7 +5,9 @@ ever too late: there is no watermark.  Repeated deliveries of a line are identic
 copy has the same ``loaded_at``; each batch is compared only with the stored lines of the load
 days that it touches.
 
-A batch stores its new line ids under ``lines/batch_id=<n>`` and what they add to each day under
+A batch stores its new line ids, ordered by load day, under ``lines/batch_id=<n>``: so it writes
+few files, however many days it has, and a later batch skips the days that it does not touch.
+What the lines add to each day is stored under
 ``days/batch_id=<n>``.  A repeated batch overwrites its own folders, so it changes nothing.  The
 daily table is the sum over all batches.  Progress lives in the streaming checkpoint, so a
 stopped job resumes where it left off.
@@ -32,12 +34,11 @@ def _add_batch(out_dir: str):
         lines = batch.dropDuplicates(["line_id"]).withColumn("load_day", F.to_date("loaded_at"))
         if batch_id:
             stored = spark.read.schema(LINE_SCHEMA).parquet(lines_dir).where(F.col("batch_id") < batch_id)
-            # One row per calendar day: small on any ledger, and it prunes the stored partitions.
-            days = F.broadcast(batch.select(F.to_date("loaded_at").alias("load_day")).distinct())
-            lines = lines.join(stored.join(days, "load_day", "left_semi"), ["load_day", "line_id"], "left_anti")
+            first, last = batch.select(F.to_date("loaded_at").alias("day")).agg(F.min("day"), F.max("day")).first()
+            lines = lines.join(stored.where(F.col("load_day").between(first, last)), ["load_day", "line_id"], "left_anti")
         lines = lines.persist()
-        (lines.select("line_id", "load_day").write.mode("overwrite").partitionBy("load_day")
-         .parquet(os.path.join(lines_dir, f"batch_id={batch_id}")))
+        (lines.select("line_id", "load_day").repartitionByRange("load_day", "line_id").sortWithinPartitions("load_day")
+         .write.mode("overwrite").parquet(os.path.join(lines_dir, f"batch_id={batch_id}")))
         (lines.where("sold_at is not null and revenue is not null")
          .groupBy("upload_id", F.to_date("sold_at").alias("day"))
          .agg(F.sum(F.col("revenue").cast(DEC)).alias("revenue"), F.count(F.lit(1)).alias("lines"))

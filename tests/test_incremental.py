@@ -52,6 +52,18 @@ def test_stream_takes_unsorted_part_files(spark, sf001, tmp_path):
     assert sorted(map(tuple, dr.daily_revenue_table(spark, out).collect())) == sorted(map(tuple, _batch_daily(spark, sf001).collect()))
 
 
+def test_stream_writes_few_files_for_many_load_days(spark, tmp_path):
+    # Lines made up for the test, loaded on 400 days, and delivered again in part.
+    feed, out, ckpt = (str(tmp_path / n) for n in ("feed", "out", "ckpt"))
+    day = F.timestamp_seconds(F.col("id") % 400 * 86400).cast("timestamp_ntz")
+    lines = spark.range(2000).select(F.col("id").alias("line_id"), F.lit(1).cast("long").alias("upload_id"), day.alias("sold_at"), F.lit(2.5).alias("revenue"), day.alias("loaded_at"))
+    for part in (lines, lines.where("line_id % 3 = 0")):
+        part.write.mode("append").parquet(feed)
+        dr.run_daily_revenue_stream(spark, feed, "*.parquet", out, ckpt)
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(out) for f in files) < 50
+    assert {(r["revenue"], r["lines"]) for r in dr.daily_revenue_table(spark, out).collect()} == {(12.5, 5)}
+
+
 def test_slopes_round_exact_sums(spark):
     from bizlens.operators.timeseries import product_decline
 
