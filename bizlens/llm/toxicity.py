@@ -157,18 +157,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.ratios(data, offsets) @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
+def document_counts(texts: list[np.ndarray], held_grams: int = 4 * HELD_GRAMS) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of ``texts``, and how many texts have each.  The n-grams of a few texts
+    are merged at a time, as those of all texts together take many times the memory of the result."""
+    grams, times, held, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+    for i, text in enumerate(texts, 1):
+        held.append(np.unique(_packed(_letters(text), ORDER)))
+        size += len(held[-1])
+        if size > held_grams or i == len(texts):
+            found, count = np.unique(np.concatenate(held), return_counts=True)
+            merged = np.union1d(grams, found)
+            total = np.zeros(len(merged), np.int64)
+            total[np.searchsorted(merged, grams)] = times
+            total[np.searchsorted(merged, found)] += count
+            grams, times, held, size = merged, total, [], 0
+    return grams, times
+
+
 def train(sample: pa.Table, counts: dict[int, int], followed: DataFrame) -> ToxicityModel:
     """Fit both models to four fifths of ``sample(body, label)`` and the calibration to the
     rest.  ``counts`` are the classes' sizes among all labelled rows, ``followed`` comes from
     ``continuations`` of a corpus that holds the sample.  With one class or none, every score is that class's share."""
     label = sample["label"].to_numpy()
     texts = [np.frombuffer(body.encode(), np.uint8) for body in sample["body"].to_pylist()]
-    learnt = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
-    for i, text in enumerate(texts):
-        if i % 5 < 4:
-            learnt[label[i]].append(np.unique(_packed(_letters(text), ORDER)))
-    grams = {ORDER: np.unique(np.concatenate([g for c in learnt for g in c]))}
-    seen = {ORDER: np.array([np.bincount(np.searchsorted(grams[ORDER], np.concatenate(c)), minlength=len(grams[ORDER])) for c in learnt])}
+    learnt = [document_counts([text for i, text in enumerate(texts) if i % 5 < 4 and label[i] == c]) for c in (0, 1)]
+    grams = {ORDER: np.union1d(learnt[0][0], learnt[1][0])}
+    seen = {ORDER: np.zeros((2, len(grams[ORDER])), np.int64)}
+    for c, (found, times) in enumerate(learnt):
+        seen[ORDER][c, np.searchsorted(grams[ORDER], found)] = times
+    del learnt
     ends = {}
     for n in range(ORDER, SHARED + 1, -1):
         grams[n - 1], ends[n] = np.unique(grams[n] & ((1 << 8 * (n - 1)) - 1), return_inverse=True)

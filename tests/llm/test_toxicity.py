@@ -32,3 +32,15 @@ def test_shared_chances_sum_to_one(spark):
         assert abs(chance.sum() - 1) < 1e-9 and (chance > 0).all()
     likely, rare = toxicity.shared_chances(followed, np.array([packed("cat"), packed("caz")]))
     assert likely > 10 * rare
+
+
+def test_counts_merged_in_pieces_are_those_of_all_texts():
+    texts = [np.frombuffer((t or "").encode(), np.uint8) for t in TEXTS * 3]
+    want = defaultdict(int)
+    for text in TEXTS * 3:
+        text = (text or "").replace(",", " ")
+        for gram in {packed(text[i:i + 6]) for i in range(len(text) - 5)}:
+            want[gram] += 1
+    for held in (1, 40, 10_000):
+        assert dict(zip(*(a.tolist() for a in toxicity.document_counts(texts, held)))) == want
+    assert not len(toxicity.document_counts([])[0])
