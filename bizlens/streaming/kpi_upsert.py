@@ -6,8 +6,8 @@ State under ``state_dir``:
   commit/v=<k>/   marker written last; only committed versions are ever read
 
 A run fingerprints every upload (distinct lines, latest load time), finds uploads that
-are new or changed since the last committed version, and processes them in batches of
-uploads.  Each batch recomputes the KPIs of its uploads from *all* their lines and
+are new or changed since the last committed version, and processes them in a few batches of
+uploads: every batch reads the ledger, so their number does not grow with the uploads.  Each batch recomputes the KPIs of its uploads from *all* their lines and
 replaces their rows (anti-join + union), then writes the next version and commits it.
 A run stopped at any point leaves the last committed version intact; the next run
 starts from it, so nothing is lost or counted twice.
@@ -24,8 +24,10 @@ from pyspark.sql.utils import AnalysisException
 from bizlens.operators.ledger import clean_sales
 from bizlens.operators import kpis as kp
 from bizlens.operators import profit as pf
+from bizlens.session import landed
 
 KEY = "upload_id"
+MOST_BATCHES = 8
 
 
 def _latest_version(spark: SparkSession, state_dir: str) -> int:
@@ -47,16 +49,17 @@ def fingerprints(txn: DataFrame) -> DataFrame:
 
 
 def run_kpi_upsert(spark: SparkSession, txn: DataFrame, state_dir: str, uploads_per_batch: int = 64) -> int:
-    """Bring the KPI table up to date; returns the committed version."""
+    """Bring the KPI table up to date; returns the committed version.  Batches hold
+    ``uploads_per_batch`` uploads, or more where that would take over ``MOST_BATCHES`` batches."""
     version = _latest_version(spark, state_dir)
     fp_schema = "upload_id bigint, lines bigint, last_load timestamp_ntz"
     done = _read(spark, state_dir, "done", version, fp_schema)
     fp = fingerprints(txn)
-    pending = fp.join(done, [KEY, "lines", "last_load"], "left_anti")
+    pending = landed(fp.join(done, [KEY, "lines", "last_load"], "left_anti"), "uploads")
     n_pending = pending.count()
     if n_pending == 0:
         return version
-    n_batches = max(1, -(-n_pending // uploads_per_batch))
+    n_batches = min(MOST_BATCHES, -(-n_pending // uploads_per_batch))
     bucketed = pending.withColumn("b", F.pmod(F.xxhash64(KEY), F.lit(n_batches)))
     for b in range(n_batches):
         chunk = bucketed.where(F.col("b") == b).drop("b")

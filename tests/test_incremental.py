@@ -85,3 +85,18 @@ def test_kpi_upsert_equals_batch_and_resumes(spark, sf001, tmp_path):
     got = sorted(map(tuple, ku.kpi_table(spark, state).collect()))
     want = sorted(map(tuple, ledger_jobs.kpis_generic(spark, sf001).collect()))
     assert got == want
+
+
+def test_kpi_upsert_reads_the_ledger_a_few_times_for_many_uploads(spark, tmp_path):
+    # Lines made up for the test: 40 uploads of two lines, then one upload gets a third line.
+    day = F.lit("2025-01-01").cast("timestamp_ntz")
+    row = spark.range(80).select(F.col("id").alias("line_id"), (F.col("id") % 40).alias("upload_id"), day.alias("sold_at"), day.alias("loaded_at"), F.lit(2.0).alias("revenue"))
+    texts = ("invoice_id", "customer", "customer_id", "product", "category", "payment_method", "waiter", "table_number")
+    txn = row.select("*", *[F.lit("a").alias(c) for c in texts], *[F.lit(1.0).alias(c) for c in ("quantity", "unit_price", "cost", "unit_cost", "discount")])
+    state = str(tmp_path / "kpi")
+    version = ku.run_kpi_upsert(spark, txn, state, uploads_per_batch=1)
+    assert version <= ku.MOST_BATCHES
+    more = txn.unionByName(txn.where("line_id = 7").withColumn("line_id", F.lit(99).cast("long")))
+    assert ku.run_kpi_upsert(spark, more, state, uploads_per_batch=1) == version + 1
+    found = ku.kpi_table(spark, state).where("metric = 'total_revenue'").collect()
+    assert {r["upload_id"]: r["value"] for r in found} == {u: 6.0 if u == 7 else 4.0 for u in range(40)}
