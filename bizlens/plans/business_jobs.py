@@ -15,7 +15,7 @@ from bizlens.operators import timeseries as ts
 from bizlens.plans import ledger_jobs as lj
 from bizlens.plans import sheet_jobs as sj
 from bizlens.plans.context import Ledgers
-from bizlens.session import checkpoint_root
+from bizlens.session import checkpoint_root, landed
 
 
 def ensure_checkpoint(spark: SparkSession) -> None:
@@ -109,7 +109,7 @@ def business_export_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     Findings have a position in their business's report, their rule as metric and their title as
     note.  A sheet that cannot be analysed gives a ``skipped`` row with the reason."""
     run = sj.SheetRun(spark, data_dir, persist=True, supported_only=True)
-    canon = sj.canonical_rows(run)
+    canon = landed(sj.canonical_rows(run), "sheets")
     ent = sj.sheet_entity_type(run)
     vert = Ledgers(spark, data_dir).verticals.select("upload_id", "business_id", "vertical")
     rows = sheet_ledger(canon)
