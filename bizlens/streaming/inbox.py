@@ -35,7 +35,8 @@ def take_files(files: DataFrame, aliases: DataFrame, store: Snapshots) -> None:
         return
     if not fresh.groupBy("file_id").count().where("count > 1").isEmpty():  # the usual case need not shuffle the files
         fresh = fresh.dropDuplicates(["file_id"])
-    raw = landed(parse_uploads(received_files(fresh)), "inbox")
+    # Many received files can lie in one stored file, which one task would read and parse alone.
+    raw = landed(parse_uploads(received_files(fresh.repartition("file_id"))), "inbox")
     run = SheetRun.over(raw.where("error is null").drop("error"), aliases)
     totals = landed(monthly_sales(canonical_rows(run)), "inbox")
     kind = F.lower(F.regexp_extract("file_name", r"\.([^.]*)$", 1))

@@ -52,3 +52,17 @@ def test_any_order_and_stops_give_the_batch_result(spark, odd_dir, tmp_path, mon
     twice = [sorted(map(str, incremental_jobs.inbox_refresh(spark, odd_dir).collect())) for _ in range(2)]
     assert twice[0] == twice[1] == sorted(map(str, whole.read("totals").collect()))
     assert whole.read("totals").groupBy("file_id", "sheet", "month").count().where(F.col("count") > 1).count() == 0
+
+
+def test_files_that_are_stored_together_are_parsed_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
+    files = spark.createDataFrame([(i, f"{i}.csv", (HEAD + "2025-01-03,i1,Tea,1,2\n2025-01-04,i2,Tea,1,3\n").encode()) for i in range(40)], "file_id long, file_name string, content binary")
+    tasks, landed = [], inbox.landed
+    monkeypatch.setattr(inbox, "landed", lambda df, job: tasks.append(df.rdd.getNumPartitions()) or landed(df, job))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so little data would else get one task
+    try:
+        store = Snapshots(spark, str(tmp_path / "store"))
+        inbox.take_files(files.coalesce(1), tb.field_aliases(spark, sf001), store)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks[0] > 4
+    assert store.read("totals").agg(F.sum("revenue"), F.count("file_id")).first() == (200.0, 40)
