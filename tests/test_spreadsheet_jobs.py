@@ -110,3 +110,8 @@ def test_report_overview(spark, tmp_path):
     day = dt.date
     assert [tuple(r)[:4] for r in found] == [(1, day(2025, 1, 5), day(2025, 2, 12), 4), (2, day(2025, 3, 1), day(2025, 3, 3), 2), (3, day(2025, 3, 7), day(2025, 3, 8), 1)]
     assert all((r["findings"], r["critical"], r["high"]) == tuple(counts[r["business_id"]][c] for c in ("total", "critical", "high")) for r in found)
+
+
+def test_lines_do_not_repeat_the_list_of_fields(spark, folder):
+    lines = SheetReports(spark, folder).lines
+    assert "fields" not in lines.columns and {r["has_revenue"] for r in lines.where("upload_id.upload_id = 20").collect()} == {False}
