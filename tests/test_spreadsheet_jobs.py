@@ -112,6 +112,12 @@ def test_report_overview(spark, tmp_path):
     assert all((r["findings"], r["critical"], r["high"]) == tuple(counts[r["business_id"]][c] for c in ("total", "critical", "high")) for r in found)
 
 
+def test_ranking_needs_no_second_copy_of_the_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(SheetReports, "lines", property(lambda self: 1 / 0))
+    found = spreadsheet_jobs.spreadsheet_ranking(spark, folder).where("upload_id = 10").orderBy("rank").collect()
+    assert [(r["name"], r["value"]) for r in found] == [("Tea", 50), ("Cup", 30), ("Pot", 15), ("Lid", 5)]
+
+
 def test_lines_do_not_repeat_the_list_of_fields(spark, folder):
     lines = SheetReports(spark, folder).lines
     assert "fields" not in lines.columns and {r["has_revenue"] for r in lines.where("upload_id.upload_id = 20").collect()} == {False}
